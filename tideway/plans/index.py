@@ -8,6 +8,8 @@ the matching terms instead of scanning every document.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,4 +88,58 @@ def index_lookup(spark: SparkSession, tables_dir: str, field: str = "source_code
     return lookup(inverted_index(spark, tables_dir), field, value)
 
 
-__all__ = ["RECORD_KEY", "documents_and_rejects", "postings", "lookup"]
+
+@dataclass(frozen=True)
+class IndexVersion:
+    """Paths of one complete version of the index tables."""
+
+    version: int
+    documents: str
+    postings: str
+    rejects: str
+
+
+def _reject_reason(columns: list[str]):
+    first_null = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+    return F.concat(F.lit("missing "), first_null)
+
+
+def refresh_index(spark: SparkSession, batch: DataFrame, columns: list[str], root: str,
+                  current: IndexVersion | None = None) -> IndexVersion:
+    """Fold a batch of decoded records into the index and write a new version.
+
+    ``batch`` holds decoded records with ``timestamp, partition, offset`` and
+    the document columns. Rejected records are appended with the first
+    missing column as reason. A document whose id gets a later record is
+    replaced: its old postings are dropped and the new ones computed; all
+    other postings are carried over unchanged. Readers use the version they
+    resolved, so they never see a half-written index.
+    """
+    version = 1 if current is None else current.version + 1
+    nxt = IndexVersion(version, f"{root}/documents/v={version}", f"{root}/postings/v={version}", f"{root}/rejects")
+    winners, rejects = documents_and_rejects(batch, columns)
+    rejects.select("event_id", "partition", "offset", "timestamp", _reject_reason(columns).alias("reason")).write.mode(
+        "append"
+    ).parquet(nxt.rejects)
+    if current is None:
+        docs = winners
+        changed = winners
+        carried = None
+    else:
+        old_docs = spark.read.parquet(current.documents)
+        docs, _ = documents_and_rejects(old_docs.unionByName(winners), columns)
+        changed = docs.join(old_docs.select("event_id", "partition", "offset"), ["event_id", "partition", "offset"],
+                            "left_anti")
+        carried = spark.read.parquet(current.postings).join(
+            changed.select(F.col("event_id").alias("id")), "id", "left_anti"
+        )
+    docs.write.parquet(nxt.documents)
+    fresh = postings(spark.read.parquet(nxt.documents).join(changed.select("event_id"), "event_id", "left_semi"))
+    out = fresh if carried is None else carried.unionByName(fresh.select(*carried.columns))
+    out.write.parquet(nxt.postings)
+    return nxt
+
+
+def decoded_documents(decoded_rows: DataFrame) -> DataFrame:
+    """Decoded event rows narrowed to what the index keeps."""
+    return decoded_rows.drop("value", "gen_ts", "_bad", "sps_ts", "partition_key", "topic")
