@@ -1,3 +1,25 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return."""
+"""Reference SQL (DuckDB dialect) by job name, gathered from the job modules."""
 
-ORACLE_SQL: dict[str, str] = {}
+from tideway.plans import pulses, records, reports, vault
+
+ORACLE_SQL: dict[str, str] = {
+    "forward_topic_read": records.FORWARD_TOPIC_READ_SQL,
+    "envelope_unpack": records.ENVELOPE_UNPACK_SQL,
+    "hour_partition_key": records.HOUR_PARTITION_KEY_SQL,
+    "timestamp_field_format": records.TIMESTAMP_FIELD_FORMAT_SQL,
+    "stream_filter": records.STREAM_FILTER_SQL,
+    "strip_control_chars": records.STRIP_CONTROL_CHARS_SQL,
+    "merge_streams": records.MERGE_STREAMS_SQL,
+    "catalog_projection": records.CATALOG_PROJECTION_SQL,
+    "throughput_monitor_job": reports.THROUGHPUT_MONITOR_JOB_SQL,
+    "partition_skew_report": reports.PARTITION_SKEW_REPORT_SQL,
+    "offset_gap_report": reports.OFFSET_GAP_REPORT_SQL,
+    "late_record_report": reports.LATE_RECORD_REPORT_SQL,
+    "replayed_line_report": reports.REPLAYED_LINE_REPORT_SQL,
+    "pulse_count_per_batch": pulses.PULSE_COUNT_PER_BATCH_SQL,
+    "pulse_encode": pulses.PULSE_ENCODE_SQL,
+    "pulse_window_counts": pulses.PULSE_WINDOW_COUNTS_SQL,
+    "return_table_load": pulses.RETURN_TABLE_LOAD_SQL,
+    "pulse_decode": pulses.PULSE_DECODE_SQL,
+    "vault_compact": vault.VAULT_COMPACT_SQL,
+}

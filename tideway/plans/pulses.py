@@ -132,3 +132,50 @@ def pulse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("bad_pulses", F.lit(0)).alias("bad_pulses"),
         F.coalesce("forwarded", F.lit(0)).alias("forwarded"),
     ).withColumn("diff", F.col("pulsed") - F.col("forwarded"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+
+PULSE_COUNT_PER_BATCH_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS ts
+           FROM forward_messages WHERE topic = 'METER_READ' AND value IS NOT NULL)
+SELECT time_bucket(INTERVAL 20 SECOND, ts) AS sps_ts, strftime(ts, '%Y-%m-%d_%H') AS partition_key,
+       count(*) AS count
+FROM r GROUP BY ALL
+"""
+
+PULSE_ENCODE_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS ts
+           FROM forward_messages WHERE topic = 'METER_READ' AND value IS NOT NULL),
+     c AS (SELECT time_bucket(INTERVAL 20 SECOND, ts) AS sps_ts, strftime(ts, '%Y-%m-%d_%H') AS partition_key,
+                  count(*) AS n FROM r GROUP BY ALL)
+SELECT sps_ts, partition_key, 'METER_READ' AS key,
+       'METER_READ|C01|' || strftime(sps_ts, '%Y-%m-%d %H:%M:%S') || '|' || CAST(n AS VARCHAR) || '|' AS value
+FROM c
+"""
+
+PULSE_WINDOW_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS ts
+           FROM forward_messages WHERE topic = 'METER_READ' AND value IS NOT NULL)
+SELECT time_bucket(INTERVAL 20 SECOND, ts) AS window_start,
+       time_bucket(INTERVAL 20 SECOND, ts) + INTERVAL 20 SECOND AS window_end, count(*) AS count
+FROM r GROUP BY ALL
+"""
+
+RETURN_TABLE_LOAD_SQL = """
+SELECT DISTINCT decode(key) AS "KEY", decode(value) AS "VALUE", topic, "offset" FROM return_messages
+"""
+
+PULSE_DECODE_SQL = """
+WITH r AS (SELECT DISTINCT topic, "offset", decode(key) AS col_key, decode(value) AS col_value,
+                  string_split(decode(value), '|') AS p FROM return_messages)
+SELECT topic, "offset", col_key, col_value,
+       p[1] AS stream,
+       CASE WHEN len(p) >= 2 THEN p[2] END AS metric_id,
+       CASE WHEN len(p) >= 3 AND regexp_full_match(p[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+            THEN try_strptime(p[3], ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS clock,
+       CASE WHEN len(p) >= 4 AND regexp_full_match(p[4], '-?[0-9]+(\\.[0-9]+)?')
+            THEN CAST(p[4] AS DECIMAL(38, 10)) END AS number,
+       CASE WHEN len(p) >= 5 THEN array_to_string(p[5:], '|') END AS text
+FROM r
+"""

@@ -175,3 +175,58 @@ def tokenize_columns(spark: SparkSession, tables_dir: str, stream: str = "METER_
         for column, domain in rules
     ]
     return distinct_records(parsed.select(*RECORD_KEY, *tokens))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for jobs whose
+# result plain SQL can state; tests compare each job with its statement.
+
+FORWARD_TOPIC_READ_SQL = """
+SELECT DISTINCT * FROM forward_messages WHERE topic = 'GEO_EVENT_20250302231500'
+"""
+
+ENVELOPE_UNPACK_SQL = """
+SELECT DISTINCT topic, "partition", "offset", decode(value) AS value,
+       strftime(ts, '%Y-%m-%d %H:%M:%S')
+       || CASE WHEN microsecond(ts) % 1000000 = 0 THEN ''
+               ELSE '.' || rtrim(lpad(CAST(microsecond(ts) % 1000000 AS VARCHAR), 6, '0'), '0') END AS ts_text
+FROM (SELECT *, "timestamp" AT TIME ZONE 'UTC' AS ts FROM forward_messages)
+"""
+
+HOUR_PARTITION_KEY_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%d_%H') AS partition_key
+FROM forward_messages
+"""
+
+TIMESTAMP_FIELD_FORMAT_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       strftime("timestamp" AT TIME ZONE 'UTC', '%Y%m%d%H%M%S') AS ts_text
+FROM forward_messages
+"""
+
+STREAM_FILTER_SQL = """
+SELECT DISTINCT topic, "partition", "offset", decode(value) AS value
+FROM forward_messages WHERE topic = 'METER_READ' AND value IS NOT NULL
+"""
+
+STRIP_CONTROL_CHARS_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       regexp_replace(decode(value), '[\\x00-\\x08\\x0A-\\x1A]', '', 'g') AS clean
+FROM forward_messages WHERE value IS NOT NULL
+"""
+
+MERGE_STREAMS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", regexp_replace(topic, '_[0-9]{14}$', '') AS stream_name,
+       decode(value) AS value
+FROM forward_messages
+"""
+
+CATALOG_PROJECTION_SQL = """
+SELECT DISTINCT upper(table_name) AS stream, CAST(position AS INTEGER) AS position,
+       lower(column_name) AS column_name, data_type_name,
+       CASE upper(data_type_name) WHEN 'VARCHAR' THEN 'string' WHEN 'NVARCHAR' THEN 'string'
+            WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DECIMAL' THEN 'decimal(38,10)'
+            WHEN 'TIMESTAMP' THEN 'timestamp' END AS spark_type
+FROM catalog_columns
+WHERE schema_name = 'BDS_STREAMS' AND upper(table_name) IN ('GEO_EVENT', 'METER_READ', 'PAY_TXN')
+"""

@@ -254,3 +254,50 @@ def rejected_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams whose definition cannot run, with the reason naming each."""
     settings = stream_settings(table(spark, tables_dir, "stream_configs"), I.catalog(spark, tables_dir))
     return settings.where(F.col("reject_reason").isNotNull()).select("stream_name", "reject_reason")
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+
+THROUGHPUT_MONITOR_JOB_SQL = """
+WITH f AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM forward_messages),
+     r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM return_messages),
+     b AS (SELECT 'forward' AS direction, * FROM f UNION ALL SELECT 'return' AS direction, * FROM r)
+SELECT regexp_replace(regexp_replace(topic, '_RETURN$', ''), '_[0-9]{14}$', '') AS stream, direction,
+       date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*) AS messages,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
+       sum(coalesce(octet_length(value), 0)) / 1e9 AS gb
+FROM b GROUP BY ALL
+"""
+
+PARTITION_SKEW_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset",
+                  date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+                  coalesce(octet_length(value), 0) AS b
+           FROM forward_messages),
+     a AS (SELECT topic, "partition", hour, count(*) AS messages, CAST(sum(b) AS BIGINT) AS bytes
+           FROM r GROUP BY ALL)
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic, hour) AS share FROM a
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT topic, "partition", "offset" FROM forward_messages
+           UNION SELECT topic, "partition", "offset" FROM return_messages),
+     l AS (SELECT topic, "partition", lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS a,
+                  "offset" AS b FROM o)
+SELECT topic, "partition", a AS after_offset, b AS before_offset, b - a - 1 AS missing FROM l WHERE b > a + 1
+"""
+
+LATE_RECORD_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", timestamp_type, epoch_us("timestamp") AS us
+           FROM forward_messages),
+     m AS (SELECT *, max(us) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM r)
+SELECT topic, "partition", "offset", timestamp_type, seen - us AS lag_us FROM m WHERE seen - us > 20000000
+"""
+
+REPLAYED_LINE_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM forward_messages
+           WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT topic, value, count(*) AS copies, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM r GROUP BY topic, value HAVING count(*) > 1
+"""
