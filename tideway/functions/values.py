@@ -37,7 +37,6 @@ CHARACTER_TYPES = frozenset({"VARCHAR", "NVARCHAR"})
 
 _INTEGER_TEXT = "^-?[0-9]+$"
 _DECIMAL_TEXT = "^-?[0-9]+(\\.[0-9]+)?$"
-_COMPACT_TS_TEXT = "^[0-9]{14}$"
 # Legacy numeric text: optional sign, digits, optional fraction.
 _LEGACY_NUMBER = "^[+-]?[0-9]+(\\.[0-9]*)?$"
 
@@ -70,7 +69,7 @@ def typed_value(text: Column, type_name: str) -> tuple[Column, Column]:
     elif kind == "DECIMAL":
         value = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(DECIMAL_TYPE))
     elif kind == "TIMESTAMP":
-        value = F.when(text.rlike(_COMPACT_TS_TEXT), parse_compact_ts(text))
+        value = parse_compact_ts(text)
     else:
         raise ValueError(f"unsupported catalog type {type_name!r}")
     blank = text.isNull() | (text == "")

@@ -39,14 +39,28 @@ def envelope_unpack(records: DataFrame) -> DataFrame:
     )
 
 
+def evaluated_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Add ``columns`` through a one-row ``inline`` generator.
+
+    The optimizer pushes a filter through projections by inlining their
+    expressions, so a filter on a derived column would re-run its whole
+    derivation (the regular-expression split, the typed parsing) once per
+    reference. A filter cannot pass a generator's output, so columns made
+    here are computed exactly once per row, and filters on them stay above.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def with_fields(records: DataFrame, line: Column | None = None, sep: str = ",") -> DataFrame:
     """Add ``_line`` (payload text), ``_fields`` (quote-aware, ``\\N`` as NULL)
     and ``_well_quoted``. The split runs once per row."""
     line = F.col("value").cast("string") if line is None else line
-    parsed = records.withColumn("_line", line).withColumn("_parsed", split_quoted(F.col("_line"), sep))
-    return parsed.withColumn("_fields", resolve_nulls(F.col("_parsed.fields"))).withColumn(
-        "_well_quoted", F.col("_parsed.well_quoted")
-    ).drop("_parsed")
+    parsed = records.withColumn("_line", line)
+    split = split_quoted(F.col("_line"), sep)
+    return evaluated_once(
+        parsed,
+        [resolve_nulls(split.getField("fields")).alias("_fields"), split.getField("well_quoted").alias("_well_quoted")],
+    )
 
 
 def typed_columns(cols: list[CatalogColumn]) -> tuple[list[Column], Column, Column]:
@@ -86,12 +100,11 @@ def decode_typed(records: DataFrame, cols: list[CatalogColumn], keep: list[str]
     parsed = with_fields(records)
     values, _, reason = typed_columns(cols)
     gen_ts = F.when(F.col("_well_quoted"), F.get(F.col("_fields"), gen_index))
-    return parsed.select(
-        *[F.col(k) for k in keep],
-        *values,
-        gen_ts.alias("gen_ts"),
-        F.when(reason.isNotNull(), F.col("_line")).alias("_bad"),
+    typed = evaluated_once(
+        parsed.select(*[F.col(k) for k in keep], "_fields", "_well_quoted", "_line"),
+        [*values, gen_ts.alias("gen_ts"), F.when(reason.isNotNull(), F.col("_line")).alias("_bad")],
     )
+    return typed.drop("_fields", "_well_quoted", "_line")
 
 
 def decode_failures(records: DataFrame, stream_cols: dict[str, list[CatalogColumn]],
@@ -111,14 +124,11 @@ def decode_failures(records: DataFrame, stream_cols: dict[str, list[CatalogColum
         here = F.col("stream") == stream
         reason_expr = F.when(here, reason).otherwise(reason_expr)
         column_expr = F.when(here, first_fail).otherwise(column_expr)
-    return parsed.select(
-        *[F.col(k) for k in keep if k != "stream"],
-        "stream",
-        "_line",
-        "_fields",
-        reason_expr.alias("reason"),
-        column_expr.alias("column_name"),
+    checked = evaluated_once(
+        parsed.select(*[F.col(k) for k in keep if k != "stream"], "stream", "_line", "_fields", "_well_quoted"),
+        [reason_expr.alias("reason"), column_expr.alias("column_name")],
     )
+    return checked.drop("_well_quoted")
 
 
 def decode_compat(records: DataFrame, cols: list[CatalogColumn], keep: list[str] | None = None) -> DataFrame:
