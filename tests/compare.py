@@ -21,6 +21,16 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class _Approx(float):
+    """A float that equals any float within a relative 1e-9 (sums in another order)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __hash__(self):
+        return 0
+
+
 def norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
@@ -29,7 +39,7 @@ def norm(v):
     if isinstance(v, Decimal):
         return v.normalize()
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else _Approx(v)
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, list):

@@ -22,4 +22,14 @@ ORACLE_SQL: dict[str, str] = {
     "return_table_load": pulses.RETURN_TABLE_LOAD_SQL,
     "pulse_decode": pulses.PULSE_DECODE_SQL,
     "vault_compact": vault.VAULT_COMPACT_SQL,
+    "generation_stamp": records.GENERATION_STAMP_SQL,
+    "timestamp_field_parse": records.TIMESTAMP_FIELD_PARSE_SQL,
+    "source_hourly_activity": reports.SOURCE_HOURLY_ACTIVITY_SQL,
+    "generation_lag_by_hour": reports.GENERATION_LAG_BY_HOUR_SQL,
+    "meter_energy_by_site_hour": reports.METER_ENERGY_BY_SITE_HOUR_SQL,
+    "payment_totals_by_channel_day": reports.PAYMENT_TOTALS_BY_CHANNEL_DAY_SQL,
+    "event_counts_by_country_day": reports.EVENT_COUNTS_BY_COUNTRY_DAY_SQL,
+    "top_actors_by_mentions_day": reports.TOP_ACTORS_BY_MENTIONS_DAY_SQL,
+    "positional_decode_compat": records.POSITIONAL_DECODE_COMPAT_SQL,
+    "int_coerce_columns": records.INT_COERCE_COLUMNS_SQL,
 }

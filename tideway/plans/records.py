@@ -18,6 +18,7 @@ from tideway.functions.times import format_compact_ts, hour_key, parse_compact_t
 from tideway.functions.tokens import token
 from tideway.operators import records as R
 from tideway.plans import inputs as I
+from tideway.plans import reports
 from tideway.plans.vault import enabled_rules
 from tideway.sources.catalog import catalog_projection as _catalog_projection
 from tideway.sources.topics import RECORD_KEY, distinct_records, stream_of_topic
@@ -230,3 +231,43 @@ SELECT DISTINCT upper(table_name) AS stream, CAST(position AS INTEGER) AS positi
 FROM catalog_columns
 WHERE schema_name = 'BDS_STREAMS' AND upper(table_name) IN ('GEO_EVENT', 'METER_READ', 'PAY_TXN')
 """
+
+GENERATION_STAMP_SQL = reports._with_fields("GEO_EVENT", r"""
+SELECT topic, "partition", "offset", fields[19] AS gen_ts,
+       CASE WHEN regexp_full_match(fields[19], '[0-9]{14}') THEN try_strptime(fields[19], '%Y%m%d%H%M%S') END AS gen_time
+FROM f
+""")
+
+TIMESTAMP_FIELD_PARSE_SQL = reports._with_fields("METER_READ", r"""
+SELECT topic, "partition", "offset", fields[7] AS read_ts_text,
+       CASE WHEN regexp_full_match(fields[7], '[0-9]{14}') THEN try_strptime(fields[7], '%Y%m%d%H%M%S') END AS read_ts
+FROM f
+""")
+
+_LEGACY_INT = r"CASE WHEN regexp_full_match(trim(@F@), '[+-]?[0-9]+(\.[0-9]*)?') " \
+    r"THEN TRY_CAST(trunc(TRY_CAST(trim(@F@) AS DECIMAL(38, 18))) AS INTEGER) END"
+
+
+def _legacy(position: int) -> str:
+    return _LEGACY_INT.replace("@F@", f"p[{position}]")
+
+
+POSITIONAL_DECODE_COMPAT_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", string_split(decode(value), ',') AS p
+           FROM forward_messages WHERE topic = 'PAY_TXN_20250301120000' AND value IS NOT NULL)
+SELECT topic, "partition", "offset", {_legacy(1)} AS txn_id, p[2] AS source_code, p[3] AS card_number,
+       p[4] AS holder_name, p[5] AS email, {_legacy(6)} AS amount, p[7] AS currency, p[8] AS country,
+       p[9] AS channel, {_legacy(10)} AS txn_ts, p[11] AS auth_code, {_legacy(12)} AS mcc,
+       {_legacy(13)} AS installments, p[14] AS memo
+FROM r
+"""
+
+INT_COERCE_COLUMNS_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", string_split(decode(value), ',') AS p
+           FROM forward_messages WHERE topic = 'GEO_EVENT_20250302231500' AND value IS NOT NULL)
+SELECT topic, "partition", "offset", {_legacy(1)} AS event_id, {_legacy(3)} AS event_day, {_legacy(10)} AS is_root,
+       {_legacy(13)} AS quad_class, {_legacy(14)} AS scale_score, {_legacy(15)} AS num_mentions,
+       {_legacy(16)} AS num_sources, {_legacy(17)} AS num_articles, {_legacy(18)} AS avg_tone,
+       {_legacy(22)} AS geo_lat, {_legacy(23)} AS geo_lon
+FROM r
+"""

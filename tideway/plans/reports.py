@@ -211,7 +211,8 @@ def event_counts_by_country_day(spark: SparkSession, tables_dir: str) -> DataFra
     return rows.groupBy("day", "actor1_country", "event_base").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("num_mentions").cast("bigint").alias("mentions"),
-        F.avg("avg_tone").cast("decimal(38,10)").alias("avg_tone"),
+        # Exact decimal mean rounded half up once, at ten places.
+        (F.sum("avg_tone") / F.count("avg_tone")).cast("decimal(38,10)").alias("avg_tone"),
     )
 
 
@@ -301,3 +302,104 @@ WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM
 SELECT topic, value, count(*) AS copies, min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM r GROUP BY topic, value HAVING count(*) > 1
 """
+
+
+# Distinct live forward records with their quote-aware fields (1-based list,
+# \N as NULL) and whether the quoting is well formed, for the statements below.
+FORWARD_FIELDS_CTE = r"""
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS line
+      FROM forward_messages WHERE value IS NOT NULL AND topic LIKE '@STREAM@%'),
+k AS (SELECT *, CASE WHEN strpos(line, '"') = 0 THEN NULL
+                     ELSE regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"[^,]*|[^,"][^,]*|"[\s\S]*|)', 1)
+                END AS toks FROM r),
+f AS (SELECT *,
+             list_transform(
+               CASE WHEN toks IS NULL THEN string_split(line, ',')
+                    ELSE list_transform(toks, lambda t: CASE
+                         WHEN NOT starts_with(t, '"') THEN t
+                         WHEN regexp_matches(t, '^"[^"]*(?:""[^"]*)*"')
+                           THEN replace(regexp_extract(t, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                                || regexp_extract(t, '^"(?:[^"]|"")*"([\s\S]*)$', 1)
+                         ELSE replace(substr(t, 2), '""', '"') END) END,
+               lambda x: CASE WHEN x = '\N' THEN NULL ELSE x END) AS fields,
+             toks IS NULL OR NOT list_bool_or(list_transform(toks,
+               lambda t: starts_with(t, '"') AND NOT regexp_matches(t, '^"[^"]*(?:""[^"]*)*"'))) AS ok
+      FROM k)
+"""
+
+
+def _with_fields(stream: str, body: str) -> str:
+    return "WITH " + FORWARD_FIELDS_CTE.replace("@STREAM@", stream).strip() + "\n" + body
+
+
+SOURCE_HOURLY_ACTIVITY_SQL = _with_fields("", """
+SELECT regexp_replace(topic, '_[0-9]{14}$', '') AS stream, fields[2] AS source_code,
+       date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*) AS messages
+FROM f GROUP BY ALL
+""")
+
+GENERATION_LAG_BY_HOUR_SQL = _with_fields("GEO_EVENT", r"""
+, g AS (SELECT "timestamp" AT TIME ZONE 'UTC' AS ts,
+               CASE WHEN regexp_full_match(fields[19], '[0-9]{14}')
+                    THEN try_strptime(fields[19], '%Y%m%d%H%M%S') END AS gen_time FROM f),
+  l AS (SELECT date_trunc('hour', ts) AS hour, (epoch_us(ts) - epoch_us(gen_time)) / 1e6 AS lag FROM g)
+SELECT hour, count(*) AS records, count(*) - count(lag) AS unparsed, min(lag) AS min_lag, max(lag) AS max_lag,
+       avg(lag) AS avg_lag
+FROM l GROUP BY hour
+""")
+
+METER_ENERGY_BY_SITE_HOUR_SQL = _with_fields("METER_READ", r"""
+, d AS (SELECT CASE WHEN ok THEN fields[3] END AS site_name,
+               CASE WHEN ok AND regexp_full_match(fields[4], '-?[0-9]+(\.[0-9]+)?')
+                    THEN TRY_CAST(fields[4] AS DECIMAL(38, 10)) END AS kwh,
+               CASE WHEN ok THEN fields[6] END AS status,
+               CASE WHEN ok AND regexp_full_match(fields[7], '[0-9]{14}')
+                    THEN try_strptime(fields[7], '%Y%m%d%H%M%S') END AS read_ts
+        FROM f)
+SELECT site_name, date_trunc('hour', read_ts) AS hour, count(*) AS readings, sum(kwh) AS kwh,
+       count(*) FILTER (WHERE status = 'FAULT') AS faults
+FROM d GROUP BY ALL
+""")
+
+PAYMENT_TOTALS_BY_CHANNEL_DAY_SQL = _with_fields("PAY_TXN", r"""
+, d AS (SELECT CASE WHEN ok AND regexp_full_match(fields[6], '-?[0-9]+(\.[0-9]+)?')
+                    THEN TRY_CAST(fields[6] AS DECIMAL(38, 10)) END AS amount,
+               upper(CASE WHEN ok THEN fields[7] END) AS currency,
+               CASE WHEN ok THEN fields[9] END AS channel,
+               CASE WHEN ok AND regexp_full_match(fields[10], '[0-9]{14}')
+                    THEN try_strptime(fields[10], '%Y%m%d%H%M%S') END AS txn_ts
+        FROM f)
+SELECT CAST(txn_ts AS DATE) AS day, channel, currency, count(*) AS txns, sum(amount) AS amount,
+       max(amount) AS max_amount
+FROM d GROUP BY ALL
+""")
+
+EVENT_COUNTS_BY_COUNTRY_DAY_SQL = _with_fields("GEO_EVENT", r"""
+, d AS (SELECT CASE WHEN ok AND regexp_full_match(fields[3], '-?[0-9]+') THEN TRY_CAST(fields[3] AS INTEGER) END AS event_day,
+               CASE WHEN ok THEN fields[6] END AS actor1_country,
+               CASE WHEN ok THEN fields[12] END AS event_base,
+               CASE WHEN ok AND regexp_full_match(fields[15], '-?[0-9]+') THEN TRY_CAST(fields[15] AS INTEGER) END AS num_mentions,
+               CASE WHEN ok AND regexp_full_match(fields[18], '-?[0-9]+(\.[0-9]+)?')
+                    THEN TRY_CAST(fields[18] AS DECIMAL(38, 10)) END AS avg_tone
+        FROM f),
+  a AS (SELECT CASE WHEN regexp_full_match(CAST(event_day AS VARCHAR), '[0-9]{8}')
+                    THEN CAST(try_strptime(CAST(event_day AS VARCHAR), '%Y%m%d') AS DATE) END AS day,
+               actor1_country, event_base, count(*) AS events, CAST(sum(num_mentions) AS BIGINT) AS mentions,
+               CAST(sum(avg_tone) * 10000000000 AS HUGEINT) AS s, count(avg_tone) AS n
+        FROM d GROUP BY ALL)
+SELECT day, actor1_country, event_base, events, mentions,
+       CASE WHEN n > 0 THEN CAST(CASE WHEN s >= 0 THEN (2 * s + n) // (2 * n) ELSE -((-2 * s + n) // (2 * n)) END
+                                 AS DECIMAL(38, 0)) * CAST(0.0000000001 AS DECIMAL(38, 10)) END AS avg_tone
+FROM a
+""")
+
+TOP_ACTORS_BY_MENTIONS_DAY_SQL = _with_fields("GEO_EVENT", r"""
+, d AS (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, CASE WHEN ok THEN fields[4] END AS actor1_code,
+               CASE WHEN ok AND regexp_full_match(fields[15], '-?[0-9]+') THEN TRY_CAST(fields[15] AS INTEGER) END AS n
+        FROM f),
+  a AS (SELECT day, actor1_code, CAST(coalesce(sum(n), 0) AS BIGINT) AS mentions FROM d
+        WHERE actor1_code IS NOT NULL AND actor1_code <> '' GROUP BY ALL),
+  ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions DESC, encode(actor1_code)) AS INTEGER) AS rank
+        FROM a)
+SELECT day, rank, actor1_code, mentions FROM ranked WHERE rank <= 10
+""")
