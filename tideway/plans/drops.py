@@ -49,10 +49,12 @@ def record_encode_compat(spark: SparkSession, tables_dir: str, stream: str = "ME
 
 def edge_drop_to_topic(spark: SparkSession, tables_dir: str, stream: str = "GEO_EVENT") -> DataFrame:
     """Each data line of a stream's drop files as one comma-separated message."""
-    lines, spec, _ = _taken_lines(spark, tables_dir, stream)
-    fields = _split(F.col("line"), spec.input_sep)
-    value = join_fields(F.transform(fields, lambda f: quote_field(f, ",")), ",")
-    return lines.select("file_id", "line_no", value.alias("value"))
+    I.start(spark)
+    spec = _spec(spark, tables_dir, stream)
+    cols = I.columns(spark, tables_dir, stream)
+    files = table(spark, tables_dir, "drop_files").where(F.col("stream_name") == stream)
+    taken = files.where(has_suffix(F.col("file_name"), spec.extension))
+    return edge_lines(taken, cols, spec.input_sep)
 
 
 def topic_publish(spark: SparkSession, tables_dir: str, stream: str = "GEO_EVENT",
@@ -95,3 +97,16 @@ def drop_intake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("taken"), F.coalesce("lines", F.lit(0)))), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.sum(F.when(F.col("taken"), F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+def edge_lines(files: DataFrame, cols, sep: str, keep: list[str] | None = None) -> DataFrame:
+    """Data lines of drop files re-encoded as comma-separated messages.
+
+    ``files`` has ``body`` (batch or streaming); fields are split on ``sep``
+    and rejoined with commas, quoting a field only if it holds a comma or
+    a quote.
+    """
+    lines = file_lines(files, header_line(cols, sep), keep=keep)
+    fields = _split(F.col("line"), sep)
+    value = join_fields(F.transform(fields, lambda f: quote_field(f, ",")), ",")
+    return lines.select(*(keep or []), "file_id", "line_no", value.alias("value"))

@@ -84,3 +84,25 @@ def csv_drop_source(spark: SparkSession, directory: str, cols: list[CatalogColum
         else:
             reader = reader.option("cleanSource", "delete")
     return reader.csv(directory)
+
+
+def drop_directory_files(spark: SparkSession, directory: str, extension: str, clean: bool = False,
+                         archive_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a live drop directory as whole files: ``file_name, body``.
+
+    Only names ending in ``'.' + extension`` are read (case counts). Each file
+    becomes one row, so :func:`file_lines` applies the same line rules as
+    for captured files (CR before LF dropped, final empty line and header
+    skipped, line numbers kept). With ``clean`` consumed files are deleted
+    or archived.
+    """
+    reader = spark.readStream.option("pathGlobFilter", f"*.{extension}")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if clean:
+        if archive_dir:
+            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+        else:
+            reader = reader.option("cleanSource", "delete")
+    files = reader.text(directory, wholetext=True)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
