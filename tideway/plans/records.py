@@ -3,7 +3,8 @@ stamp, clean, filter and merge.
 
 Each job reads the whole topic dump (or one stream's topics), keeps one row
 per record and runs map-only transforms; the only shuffle is the one that
-removes dump copies, and it carries only the narrowed columns.
+removes dump copies. It carries only the narrowed columns, or, for jobs
+that output every field, the raw line ahead of decoding.
 """
 
 from __future__ import annotations
@@ -40,17 +41,28 @@ def _keyed(stream: str, spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.live(I.forward(spark, tables_dir, stream)).select(*RECORD_KEY, "timestamp", "value")
 
 
+def _distinct_payloads(stream: str, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ``(topic, partition, offset, value)`` row per record.
+
+    Jobs whose output carries every field of the payload remove copies
+    before decoding: the shuffle moves the raw line, which is no wider than
+    the decoded row, and the split and typing then run once per record
+    instead of once per copy (a replayed dump can hold many copies).
+    """
+    return distinct_records(_keyed(stream, spark, tables_dir).select(*RECORD_KEY, "value"))
+
+
 def positional_decode_typed(spark: SparkSession, tables_dir: str, stream: str = "PAY_TXN") -> DataFrame:
     """Catalog-typed columns of every record, with unfit lines kept in ``_bad``."""
     cols = I.columns(spark, tables_dir, stream)
-    decoded = R.decode_typed(_keyed(stream, spark, tables_dir), cols, keep=RECORD_KEY)
-    return distinct_records(decoded.drop("gen_ts"))
+    decoded = R.decode_typed(_distinct_payloads(stream, spark, tables_dir), cols, keep=RECORD_KEY)
+    return decoded.drop("gen_ts")
 
 
 def positional_decode_compat(spark: SparkSession, tables_dir: str, stream: str = "PAY_TXN") -> DataFrame:
     """The legacy lossy decoding: naive comma split, non-character columns as ints."""
     cols = I.columns(spark, tables_dir, stream)
-    return distinct_records(R.decode_compat(_keyed(stream, spark, tables_dir), cols, keep=RECORD_KEY))
+    return R.decode_compat(_distinct_payloads(stream, spark, tables_dir), cols, keep=RECORD_KEY)
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
