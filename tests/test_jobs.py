@@ -11,7 +11,7 @@ from tideway.functions.fields import resolve_nulls, split_quoted
 from tideway.operators import records as R
 from tideway.plans import drops, index, pulses, records, reports, vault
 from tideway.plans import inputs as I
-from tideway.sources.catalog import StreamDefinitionError, stream_columns, stream_spec
+from tideway.sources.catalog import StreamDefinitionError, stream_columns, stream_settings, stream_spec
 from tideway.sources.tables import table
 
 BATCH_JOBS = [
@@ -25,7 +25,7 @@ BATCH_JOBS = [
     reports.generation_lag_by_hour, reports.offset_gap_report, reports.late_record_report,
     reports.replayed_line_report, reports.approx_distinct_sources_per_hour, reports.approx_message_size_quantiles,
     reports.meter_energy_by_site_hour, reports.event_counts_by_country_day, reports.top_actors_by_mentions_day,
-    reports.payment_totals_by_channel_day, reports.stream_definition_build, pulses.pulse_count_per_batch,
+    reports.payment_totals_by_channel_day, reports.stream_definition_build, reports.rejected_streams, pulses.pulse_count_per_batch,
     pulses.pulse_encode, pulses.pulse_publish, pulses.pulse_decode, pulses.return_table_load,
     pulses.pulse_window_counts, pulses.custom_pulses, pulses.pulse_reconciliation, vault.vault_update,
     vault.vault_reveal, vault.vault_compact, vault.unrevealable_tokens, vault.tokenized_card_spend,
@@ -123,6 +123,32 @@ def test_stream_definitions(spark, sf):
     assert stream_spec(configs, catalog, "PAY_TXN").topic("20250301120000") == "PAY_TXN_20250301120000"
 
 
+def test_rejected_streams_name_each_reason(spark, sf):
+    got = {r.stream_name: r.reject_reason for r in reports.rejected_streams(spark, sf).collect()}
+    assert set(got) == {"Old_Feed"} and "Old_Feed" in got["Old_Feed"]
+    # Made-up definitions, one per way a stream can fail, plus one that runs.
+    catalog = spark.createDataFrame(
+        [("BDS_STREAMS", "ok", "a", 1, "VARCHAR", 10), ("BDS_STREAMS", "ok", "a", 1, "VARCHAR", 10),
+         ("BDS_STREAMS", "typed", "a", 1, "BLOB", 0), ("BDS_STREAMS", "clash", "GEN_TS", 1, "VARCHAR", 10),
+         ("BDS_STREAMS", "same_cck", "a", 1, "INTEGER", 0), ("OTHER", "elsewhere", "a", 1, "VARCHAR", 1)],
+        "schema_name string, table_name string, column_name string, position int, data_type_name string, length int",
+    )
+    names = ["OK", "Typed", "clash", "same_cck", "elsewhere", "absent"]
+    configs = spark.createDataFrame(
+        [(n, "1", "1000", "NO", "','", "','", "csv", None, "x" if n == "same_cck" else None,
+          "x" if n == "same_cck" else "") for n in names],
+        "stream_name string, streams string, kafka_retention_bytes string, topic_is_unique string, "
+        "input_delimiter string, output_delimiter string, input_extension string, hdfs_dir_override string, "
+        "hdfs_cck_dir_override string, hdfs_return_cck_dir_override string",
+    )
+    rows = {r.stream_name: r.reject_reason for r in stream_settings(configs, catalog).collect()}
+    assert rows["OK"] is None
+    assert "unsupported" in rows["Typed"]
+    assert "stamp" in rows["clash"]
+    assert "same path" in rows["same_cck"]
+    assert "no catalog table" in rows["elsewhere"] and "no catalog table" in rows["absent"]
+
+
 def test_pulse_counts_sum_to_records(spark, sf):
     total = pulses.pulse_count_per_batch(spark, sf).agg(F.sum("count")).first()[0]
     live = I.live(I.forward(spark, sf, "METER_READ")).select("partition", "offset").distinct().count()

@@ -121,8 +121,8 @@ def stream_settings(configs: DataFrame, catalog: DataFrame, schema: str = STREAM
 
     Returns every configured stream with its effective settings and a
     ``reject_reason`` (NULL when the stream can run): a missing or empty
-    catalog table, an unsupported column type, or landing and pulse
-    checkpoints resolving to the same path.
+    catalog table, an unsupported column type, a column named like a stamp
+    column, or landing and pulse checkpoints resolving to the same path.
     """
     supported = list(SPARK_TYPES)
     tables = (
@@ -131,6 +131,7 @@ def stream_settings(configs: DataFrame, catalog: DataFrame, schema: str = STREAM
         .agg(
             F.count(F.lit(1)).cast("int").alias("n_columns"),
             F.sum(F.when(~F.upper("data_type_name").isin(supported), 1).otherwise(0)).alias("n_unsupported"),
+            F.sum(F.when(F.lower("column_name").isin(list(STAMP_COLUMNS)), 1).otherwise(0)).alias("n_clash"),
         )
     )
     name = F.col("stream_name")
@@ -149,16 +150,18 @@ def stream_settings(configs: DataFrame, catalog: DataFrame, schema: str = STREAM
         ),
         F.coalesce(F.col("n_columns"), F.lit(0)).alias("n_columns"),
         F.col("n_unsupported"),
+        F.col("n_clash"),
     )
     reason = (
         F.when(F.col("n_columns") == 0, F.concat(F.lit("stream "), name, F.lit(": no catalog table with columns")))
         .when(F.col("n_unsupported") > 0, F.concat(F.lit("stream "), name, F.lit(": unsupported column types")))
+        .when(F.col("n_clash") > 0, F.concat(F.lit("stream "), name, F.lit(": column names collide with stamp columns")))
         .when(
             F.col("checkpoint_dir") == F.col("return_checkpoint_dir"),
             F.concat(F.lit("stream "), name, F.lit(": landing and pulse checkpoints are the same path")),
         )
     )
-    return resolved.withColumn("reject_reason", reason).drop("n_unsupported")
+    return resolved.withColumn("reject_reason", reason).drop("n_unsupported", "n_clash")
 
 
 @dataclass(frozen=True)
