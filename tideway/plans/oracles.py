@@ -32,4 +32,8 @@ ORACLE_SQL: dict[str, str] = {
     "top_actors_by_mentions_day": reports.TOP_ACTORS_BY_MENTIONS_DAY_SQL,
     "positional_decode_compat": records.POSITIONAL_DECODE_COMPAT_SQL,
     "int_coerce_columns": records.INT_COERCE_COLUMNS_SQL,
+    "stream_definition_build": reports.STREAM_DEFINITION_BUILD_SQL,
+    "rejected_streams": reports.REJECTED_STREAMS_SQL,
+    "pulse_publish": pulses.PULSE_PUBLISH_SQL,
+    "pulse_reconciliation": pulses.PULSE_RECONCILIATION_SQL,
 }

@@ -154,6 +154,33 @@ SELECT sps_ts, partition_key, 'METER_READ' AS key,
 FROM c
 """
 
+PULSE_PUBLISH_SQL = f"""
+SELECT 'METER_READ_RETURN' AS topic, encode(key) AS key, encode(value) AS value FROM ({PULSE_ENCODE_SQL})
+"""
+
+PULSE_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", string_split(decode(value), '|') AS p
+           FROM return_messages),
+     c AS (SELECT p[1] AS stream, p[2] AS metric_id,
+                  CASE WHEN regexp_full_match(p[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+                       THEN date_trunc('hour', try_strptime(p[3], ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']))
+                  END AS hour,
+                  regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL AS good,
+                  TRY_CAST(p[4] AS BIGINT) AS num
+           FROM r),
+     pulsed AS (SELECT stream, hour, CAST(sum(CASE WHEN good THEN num ELSE 0 END) AS BIGINT) AS pulsed,
+                       sum(CAST(NOT good AS BIGINT)) AS bad_pulses
+                FROM c WHERE metric_id = 'C01' GROUP BY ALL),
+     f AS (SELECT DISTINCT topic, "partition", "offset",
+                  regexp_replace(regexp_replace(topic, '_RETURN$', ''), '_[0-9]{14}$', '') AS stream,
+                  date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour
+           FROM forward_messages WHERE value IS NOT NULL),
+     forwarded AS (SELECT stream, hour, count(*) AS forwarded FROM f GROUP BY ALL)
+SELECT stream, hour, coalesce(pulsed, 0) AS pulsed, coalesce(bad_pulses, 0) AS bad_pulses,
+       coalesce(forwarded, 0) AS forwarded, coalesce(pulsed, 0) - coalesce(forwarded, 0) AS diff
+FROM pulsed FULL OUTER JOIN forwarded USING (stream, hour)
+"""
+
 PULSE_WINDOW_COUNTS_SQL = """
 WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS ts
            FROM forward_messages WHERE topic = 'METER_READ' AND value IS NOT NULL)

@@ -259,6 +259,52 @@ def rejected_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views by name).
 
+# Effective settings and reject reason of every configured stream.
+STREAM_SETTINGS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM catalog_columns WHERE schema_name = 'BDS_STREAMS'),
+     t AS (SELECT upper(table_name) AS table_key, count(*) AS n_columns,
+                  sum(CASE WHEN NOT (upper(data_type_name) IN ('VARCHAR', 'NVARCHAR', 'INTEGER', 'BIGINT',
+                                                                'DECIMAL', 'TIMESTAMP')) THEN 1 ELSE 0 END)
+                      AS n_unsupported,
+                  sum(CASE WHEN lower(column_name) IN ('gen_ts', 'sps_ts', 'partition_key', '_bad') THEN 1 ELSE 0 END)
+                      AS n_clash
+           FROM c GROUP BY 1),
+     q AS (SELECT *, regexp_replace(coalesce(input_delimiter, ''), '^''(.*)''$', '\\1') AS in_bare,
+                     regexp_replace(coalesce(output_delimiter, ''), '^''(.*)''$', '\\1') AS out_bare
+           FROM stream_configs),
+     s AS (SELECT stream_name,
+                  TRY_CAST(streams AS INTEGER) AS partitions,
+                  TRY_CAST(kafka_retention_bytes AS BIGINT) AS retention_bytes,
+                  upper(trim(topic_is_unique)) = 'YES' AS unique_topic,
+                  CASE WHEN in_bare = '' THEN ',' WHEN in_bare IN ('\\\\t', '\\t') THEN chr(9) ELSE in_bare END
+                      AS input_sep,
+                  CASE WHEN out_bare = '' THEN ',' WHEN out_bare IN ('\\\\t', '\\t') THEN chr(9) ELSE out_bare END
+                      AS output_sep,
+                  input_extension AS extension,
+                  CASE WHEN coalesce(trim(hdfs_dir_override), '') <> '' THEN hdfs_dir_override ELSE stream_name END
+                      AS landing_dir,
+                  CASE WHEN coalesce(trim(hdfs_cck_dir_override), '') <> '' THEN hdfs_cck_dir_override
+                       ELSE stream_name || '_cck' END AS checkpoint_dir,
+                  CASE WHEN coalesce(trim(hdfs_return_cck_dir_override), '') <> '' THEN hdfs_return_cck_dir_override
+                       ELSE stream_name || '_return_cck' END AS return_checkpoint_dir,
+                  coalesce(t.n_columns, 0) AS n_columns, n_unsupported, n_clash
+           FROM q LEFT JOIN t ON upper(q.stream_name) = t.table_key)
+SELECT *,
+       CASE WHEN n_columns = 0 THEN 'stream ' || stream_name || ': no catalog table with columns'
+            WHEN n_unsupported > 0 THEN 'stream ' || stream_name || ': unsupported column types'
+            WHEN n_clash > 0 THEN 'stream ' || stream_name || ': column names collide with stamp columns'
+            WHEN checkpoint_dir = return_checkpoint_dir
+                THEN 'stream ' || stream_name || ': landing and pulse checkpoints are the same path'
+       END AS reject_reason
+FROM s
+"""
+
+STREAM_DEFINITION_BUILD_SQL = f"SELECT * FROM ({STREAM_SETTINGS_SQL}) WHERE reject_reason IS NULL"
+
+REJECTED_STREAMS_SQL = (
+    f"SELECT stream_name, reject_reason FROM ({STREAM_SETTINGS_SQL}) WHERE reject_reason IS NOT NULL"
+)
+
 THROUGHPUT_MONITOR_JOB_SQL = """
 WITH f AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM forward_messages),
      r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM return_messages),
