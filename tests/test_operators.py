@@ -1,4 +1,4 @@
-"""Block-wise partition scans and spread top-k against brute force."""
+"""Block-wise partition scans and spread top-k against brute force; drop-file line splitting."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tideway.operators.scan import offset_gaps, running_max_before
 from tideway.operators.topk import top_k
+from tideway.sources.drop_files import file_lines
 
 
 def _offsets(seed: int):
@@ -68,3 +69,21 @@ def test_spread_top_k_equals_plain_ranking(spark):
               .select("day", "rank", "actor", "n").collect()}
     assert plain == spread
     assert len(plain) == 30
+
+
+def test_file_lines_header_and_line_ends(spark):
+    # Made-up drop files: a header, CR line ends, a doubled CR, a final newline and no body.
+    bodies = [
+        (1, "A,B\r\n1,2\r\n3,4\r\r\n", "A,B"),
+        (2, "A,B\nA,B\n", None),
+        (3, "", "A,B"),
+        (4, None, "A,B"),
+        (5, "5,6\n\n7,8", "A,B"),
+    ]
+    files = spark.createDataFrame(bodies, "file_id int, body string, head string")
+    got = sorted((r.file_id, r.line_no, r.line) for r in file_lines(files, F.col("head")).collect())
+    assert got == [
+        (1, 2, "1,2"), (1, 3, "3,4\r"),
+        (2, 1, "A,B"), (2, 2, "A,B"),
+        (5, 1, "5,6"), (5, 2, ""), (5, 3, "7,8"),
+    ]

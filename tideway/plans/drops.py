@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tideway.functions.fields import field, join_fields, quote_field, resolve_nulls, split_plain, split_quoted
 from tideway.operators import records as R
 from tideway.plans import inputs as I
+from tideway.plans.reports import STREAM_SETTINGS_SQL
 from tideway.sources.catalog import stream_spec
 from tideway.sources.drop_files import file_lines, has_suffix, header_line
 from tideway.sources.tables import table
@@ -110,3 +111,37 @@ def edge_lines(files: DataFrame, cols, sep: str, keep: list[str] | None = None)
     fields = _split(F.col("line"), sep)
     value = join_fields(F.transform(fields, lambda f: quote_field(f, ",")), ",")
     return lines.select(*(keep or []), "file_id", "line_no", value.alias("value"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+
+DROP_INTAKE_REPORT_SQL = """
+WITH settings AS ({settings}),
+     head AS (SELECT s.stream_name,
+                     list_reduce(list(upper(lower(c.column_name)) ORDER BY c.position),
+                                 lambda a, b: a || s.input_sep || b) AS header
+              FROM settings s
+              JOIN (SELECT DISTINCT * FROM catalog_columns WHERE schema_name = 'BDS_STREAMS') c
+                ON upper(c.table_name) = upper(s.stream_name)
+              WHERE s.reject_reason IS NULL GROUP BY s.stream_name, s.input_sep),
+     f AS (SELECT d.file_id, d.stream_name, d.size_bytes, d.body,
+                  coalesce(ends_with(d.file_name, '.' || c.input_extension), false) AS taken,
+                  date_trunc('hour', d.modified_at AT TIME ZONE 'UTC') AS hour
+           FROM drop_files d LEFT JOIN stream_configs c ON d.stream_name = c.stream_name),
+     parts AS (SELECT f.file_id, h.header, string_split(f.body, chr(10)) AS p
+               FROM f LEFT JOIN head h ON f.stream_name = h.stream_name WHERE f.taken),
+     raw AS (SELECT file_id, header, len(p) AS n, unnest(range(1, len(p) + 1)) AS line_no, unnest(p) AS raw
+             FROM parts),
+     lined AS (SELECT file_id, header, n, line_no,
+                      CASE WHEN ends_with(raw, chr(13)) THEN raw[:-2] ELSE raw END AS line
+               FROM raw),
+     counted AS (SELECT file_id, count(*) AS lines FROM lined
+                 WHERE NOT (line_no = n AND line = '') AND NOT coalesce(line_no = 1 AND line = header, false)
+                 GROUP BY file_id)
+SELECT f.stream_name, f.hour,
+       sum(CAST(f.taken AS BIGINT)) AS taken, sum(CAST(NOT f.taken AS BIGINT)) AS skipped,
+       CAST(coalesce(sum(CASE WHEN f.taken THEN coalesce(counted.lines, 0) END), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(CASE WHEN f.taken THEN f.size_bytes END), 0) AS BIGINT) AS bytes
+FROM f LEFT JOIN counted USING (file_id)
+GROUP BY ALL
+""".format(settings=STREAM_SETTINGS_SQL)

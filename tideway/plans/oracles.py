@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) by job name, gathered from the job modules."""
 
-from tideway.plans import pulses, records, reports, vault
+from tideway.plans import drops, pulses, records, reports, vault
 
 ORACLE_SQL: dict[str, str] = {
     "forward_topic_read": records.FORWARD_TOPIC_READ_SQL,
@@ -36,4 +36,5 @@ ORACLE_SQL: dict[str, str] = {
     "rejected_streams": reports.REJECTED_STREAMS_SQL,
     "pulse_publish": pulses.PULSE_PUBLISH_SQL,
     "pulse_reconciliation": pulses.PULSE_RECONCILIATION_SQL,
+    "drop_intake_report": drops.DROP_INTAKE_REPORT_SQL,
 }

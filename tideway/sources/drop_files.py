@@ -39,12 +39,14 @@ def file_lines(files: DataFrame, header: Column | str | None = None, keep: list[
     lines = parts.select(
         "file_id", *keep,
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("raw", "\r$", "").alias("line"),
+        F.regexp_replace("raw", "\r\\z", "").alias("line"),
         "_n",
     )
     lines = lines.where(~((F.col("line_no") == F.col("_n")) & (F.col("line") == "")))
     if head is not None:
-        lines = lines.where(~((F.col("line_no") == 1) & (F.col("line") == head)))
+        # With no known header (NULL) no line is taken for one.
+        is_header = (F.col("line_no") == 1) & F.coalesce(F.col("line") == head, F.lit(False))
+        lines = lines.where(~is_header)
     return lines.drop("_n")
 
 
