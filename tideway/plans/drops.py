@@ -145,3 +145,33 @@ SELECT f.stream_name, f.hour,
 FROM f LEFT JOIN counted USING (file_id)
 GROUP BY ALL
 """.format(settings=STREAM_SETTINGS_SQL)
+
+# Data lines of the GEO_EVENT drop files (tab-separated, never quoted) as
+# comma-separated messages, a field quoted only when it holds a comma or a quote.
+EDGE_DROP_TO_TOPIC_SQL = """
+WITH settings AS ({settings}),
+     s AS (SELECT * FROM settings WHERE stream_name = 'GEO_EVENT' AND reject_reason IS NULL),
+     head AS (SELECT list_reduce(list(upper(lower(c.column_name)) ORDER BY c.position),
+                                 lambda a, b: a || s.input_sep || b) AS header
+              FROM s JOIN (SELECT DISTINCT * FROM catalog_columns WHERE schema_name = 'BDS_STREAMS') c
+                ON upper(c.table_name) = upper(s.stream_name)
+              GROUP BY s.stream_name, s.input_sep),
+     parts AS (SELECT d.file_id, string_split(d.body, chr(10)) AS p
+               FROM drop_files d, s
+               WHERE d.stream_name = 'GEO_EVENT' AND ends_with(d.file_name, '.' || s.extension)),
+     raw AS (SELECT file_id, len(p) AS n, unnest(range(1, len(p) + 1)) AS line_no, unnest(p) AS raw FROM parts),
+     lined AS (SELECT file_id, n, line_no, CASE WHEN ends_with(raw, chr(13)) THEN raw[:-2] ELSE raw END AS line
+               FROM raw)
+SELECT file_id, line_no,
+       array_to_string(list_transform(string_split(line, chr(9)),
+                                      lambda f: CASE WHEN regexp_matches(f, '[,"]')
+                                                     THEN '"' || replace(f, '"', '""') || '"' ELSE f END), ',')
+           AS value
+FROM lined, head
+WHERE NOT (line_no = n AND line = '') AND NOT coalesce(line_no = 1 AND line = header, false)
+""".format(settings=STREAM_SETTINGS_SQL)
+
+TOPIC_PUBLISH_SQL = f"""
+SELECT file_id, line_no, 'GEO_EVENT_{DEFAULT_GENERATION}' AS topic, CAST(NULL AS BLOB) AS key, encode(value) AS value
+FROM ({EDGE_DROP_TO_TOPIC_SQL})
+"""

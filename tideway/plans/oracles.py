@@ -37,4 +37,6 @@ ORACLE_SQL: dict[str, str] = {
     "pulse_publish": pulses.PULSE_PUBLISH_SQL,
     "pulse_reconciliation": pulses.PULSE_RECONCILIATION_SQL,
     "drop_intake_report": drops.DROP_INTAKE_REPORT_SQL,
+    "edge_drop_to_topic": drops.EDGE_DROP_TO_TOPIC_SQL,
+    "topic_publish": drops.TOPIC_PUBLISH_SQL,
 }
