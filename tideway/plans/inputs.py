@@ -41,6 +41,20 @@ def live(df: DataFrame) -> DataFrame:
     return df.where(F.col("value").isNotNull())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core before CPU-heavy per-record work.
+
+    A large dump has far more file splits than the cluster has cores and is
+    returned unchanged, with no shuffle. A scan with fewer splits than cores
+    (one small file, one row group) is dealt round-robin, so decoding does
+    not run on a single core. Counting splits plans the scan; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     start(spark)
     return table(spark, tables_dir, "return_messages")
