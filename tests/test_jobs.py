@@ -164,3 +164,12 @@ def test_approximations_within_bounds(spark, sf):
     n = j.count()
     ok = j.where(F.abs(F.col("sources") - F.col("exact")) <= 0.05 * F.col("exact")).count()
     assert ok >= 0.95 * n
+
+
+def test_spread_keeps_rows_and_leaves_wide_scans(spark, sf):
+    one_file = I.forward(spark, sf)
+    spread = I.spread(one_file)
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert spark_rows(spread) == spark_rows(one_file)
+    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
+    assert I.spread(wide) is wide

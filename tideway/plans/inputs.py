@@ -48,7 +48,10 @@ def spread(df: DataFrame) -> DataFrame:
     returned unchanged, with no shuffle. A scan with fewer splits than cores
     (one small file, one row group) is dealt round-robin, so decoding does
     not run on a single core. Counting splits plans the scan; it runs no job.
+    A streaming DataFrame is returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
