@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.session import use_utc
-from tideway.sources.catalog import CatalogColumn, stream_columns
+from tideway.sources.catalog import CatalogColumn, stream_columns, streams_columns
 from tideway.sources.tables import table
 from tideway.sources.topics import stream_of_topic
 
@@ -71,6 +71,12 @@ def columns(spark: SparkSession, tables_dir: str, stream: str) -> list[CatalogCo
     return stream_columns(catalog(spark, tables_dir), stream)
 
 
+def columns_of(spark: SparkSession, tables_dir: str,
+               streams: tuple[str, ...] | list[str]) -> dict[str, list[CatalogColumn]]:
+    """Columns of several streams from one read of the catalog."""
+    return streams_columns(catalog(spark, tables_dir), list(streams))
+
+
 def position_of(cols: list[CatalogColumn], name: str) -> int:
     for c in cols:
         if c.name == name.lower():

@@ -67,7 +67,7 @@ def positional_decode_compat(spark: SparkSession, tables_dir: str, stream: str =
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every stream that typed decoding cannot take cleanly."""
-    stream_cols = {s: I.columns(spark, tables_dir, s) for s in I.STREAMS}
+    stream_cols = I.columns_of(spark, tables_dir, I.STREAMS)
     records = I.spread(I.live(I.forward(spark, tables_dir)).select(*RECORD_KEY, "value"))
     checked = R.decode_failures(records, stream_cols, keep=RECORD_KEY)
     failed = checked.where(F.col("reason").isNotNull())

@@ -77,7 +77,7 @@ def source_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_error_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of records failing typed decoding, per stream, source and day."""
-    stream_cols = {s: I.columns(spark, tables_dir, s) for s in I.STREAMS}
+    stream_cols = I.columns_of(spark, tables_dir, I.STREAMS)
     records = I.spread(I.live(I.forward(spark, tables_dir)).select(*RECORD_KEY, "timestamp", "value"))
     checked = R.decode_failures(records, stream_cols, keep=[*RECORD_KEY, "timestamp"])
     rows = distinct_records(

@@ -50,15 +50,30 @@ def catalog_rows(catalog: DataFrame, schema: str = STREAM_SCHEMA) -> DataFrame:
     return catalog.where(F.col("schema_name") == schema).dropDuplicates(["schema_name", "table_name", "position"])
 
 
-def stream_columns(catalog: DataFrame, stream: str, schema: str = STREAM_SCHEMA) -> list[CatalogColumn]:
-    """The columns of ``stream`` in position order; raises naming the stream
-    when its table is missing, has no columns or uses an unsupported type."""
+def streams_columns(catalog: DataFrame, streams: list[str],
+                    schema: str = STREAM_SCHEMA) -> dict[str, list[CatalogColumn]]:
+    """Columns of several streams, read from the catalog in one job; each is
+    checked as by :func:`stream_columns`."""
+    keys = {s.upper() for s in streams}
     rows = (
         catalog_rows(catalog, schema)
-        .where(F.upper(F.col("table_name")) == stream.upper())
-        .select("position", "column_name", "data_type_name")
+        .where(F.upper(F.col("table_name")).isin(sorted(keys)))
+        .select(F.upper("table_name").alias("table_key"), "position", "column_name", "data_type_name")
         .collect()
     )
+    by_key: dict[str, list] = {k: [] for k in keys}
+    for r in rows:
+        by_key[r.table_key].append(r)
+    return {s: _checked_columns(s, by_key[s.upper()], schema) for s in streams}
+
+
+def stream_columns(catalog: DataFrame, stream: str, schema: str = STREAM_SCHEMA) -> list[CatalogColumn]:
+    """The columns of ``stream`` in position order; raises naming the stream
+    when its table is missing, has no columns or uses an unsupported type."""
+    return streams_columns(catalog, [stream], schema)[stream]
+
+
+def _checked_columns(stream: str, rows: list, schema: str) -> list[CatalogColumn]:
     if not rows:
         raise StreamDefinitionError(f"stream {stream}: no catalog table {schema}.{stream} with columns")
     cols = sorted(
@@ -91,8 +106,7 @@ def spark_type_of(type_name: Column) -> Column:
 def catalog_projection(catalog: DataFrame, streams: list[str], schema: str = STREAM_SCHEMA) -> DataFrame:
     """One row per catalog column of each stream: position, lower-cased name,
     stored type name and Spark type. Raises for a stream with no columns."""
-    for s in streams:
-        stream_columns(catalog, s, schema)
+    streams_columns(catalog, streams, schema)
     rows = catalog_rows(catalog, schema).where(F.upper("table_name").isin([s.upper() for s in streams]))
     return rows.select(
         F.upper("table_name").alias("stream"),
