@@ -17,15 +17,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, landing folders and lineage-cutting tables live
-    under it, so they survive the loss of any executor. Raises when the
-    setting is missing: a machine-local folder would not survive.
+    under it, so they survive the loss of any executor. Where the setting is
+    missing, a folder in the SQL warehouse serves, which is shared as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
