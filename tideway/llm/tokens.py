@@ -12,12 +12,14 @@ from tokenizers import Tokenizer
 
 #: Letters that every supported tokenizer treats as letters, and as nothing else.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: A text's chunks: each begins at white space, or at a full stop or comma after a letter. No token crosses such a place.
-CHUNKS = re.compile(rf"[ \n]*[{LETTERS}]+(?=[ \n.,])|[ \n]*[^ \n]+|[ \n]+")
+#: ASCII characters that are neither letters, digits, white space nor apostrophes.
+MARKS = r"!-&(-/:-@\[-`{-~"
+#: A text's chunks. They part where no token crosses: before white space, and between letters and marks.
+CHUNKS = re.compile(rf"[ \n]*[{LETTERS}]+(?=[ \n{MARKS}])|[ \n]*[{MARKS}]+(?=[{LETTERS}])|[ \n]*[^ \n]+|[ \n]+")
 #: White space other than blanks and line feeds. Texts that hold any are encoded in one piece.
 OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Chunks kept before the memory is emptied and filled anew: about 200 MB.
-KEPT_CHUNKS = 1_000_000
+#: Chunks kept before those not seen lately are dropped: about 200 MB, and as much again for the older ones.
+KEPT_CHUNKS = 800_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,13 +34,15 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self[chunk] = self.whole(chunk)
+        ids = self.older.get(chunk)
+        self[chunk] = ids = self.whole(chunk) if ids is None else ids
         return ids
 
     def ids(self, text: str | None) -> bytes:
@@ -48,6 +52,7 @@ class Encoder(dict):
         if OTHER_SPACE.search(text):
             return self.whole(text)
         if len(self) > KEPT_CHUNKS:
+            self.older = dict(self)
             self.clear()
         chunks = CHUNKS.findall(text)
         return b"".join(itemgetter(*chunks)(self)) if len(chunks) > 1 else self[chunks[0]]
