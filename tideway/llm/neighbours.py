@@ -27,8 +27,8 @@ SAMPLE = 12
 #: Rounds at most, and the share of new neighbours at which to stop before.
 ROUNDS = 10
 SETTLED = 0.12
-#: Vectors in a part, and queries in a part.
-PART, QUERY_PART = 4096, 64
+#: Vectors in a part, and queries in a part. Small tables have parts enough for many cores.
+PART, QUERY_PART, LEAST_PARTS = 4096, 64, 16
 #: Nearest vectors that a query keeps on its way. More find better neighbours and take longer.
 BEAM = 180
 #: Candidates whose exact distances decide, for each neighbour asked for: the components on the way are rounded.
@@ -166,7 +166,7 @@ def build_graph(codes: DataFrame) -> DataFrame:
     ``codes`` comes from ``_codes`` and should hold no vector twice: copies would
     fill each other's lists. It is read once a round.
     """
-    parts = max(1, -(-codes.count() // PART))
+    parts = max(LEAST_PARTS, -(-codes.count() // PART))
     edges = saved(_random_edges(codes.select(F.col("id").alias("node")), parts), "graph")
     for _ in range(ROUNDS):
         both = [
