@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm.samples import document_fold, labelled_sample
+from tideway.llm.samples import document_fold, labelled_sample, spare_name
 from tideway.sources.tables import table
 
 #: Components of a vector.
@@ -98,8 +98,8 @@ def profiles(rows: DataFrame, most: int = MOST_TEXTS) -> dict[str, np.ndarray]:
     return {lang: v / max(np.linalg.norm(v), 1e-9) for lang, v in sorted(found.items())}
 
 
-def identify(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the cosine with that language, at least 0.
+def language(known: dict[str, np.ndarray]) -> Column:
+    """``lang_pred`` and ``score``, the cosine with that language, at least 0.
 
     Only ``text`` is looked at, all of it. A text that is NULL or has no letter
     is ``und`` with a score of 0, and so is every text if no language is known.
@@ -121,14 +121,14 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
             scores.extend(np.clip(near[np.arange(len(part)), best], 0, 1).astype(float))
         return pd.DataFrame({"lang_pred": pd.Series(langs, dtype=object), "score": pd.Series(scores, dtype=float)})
 
-    return docs.withColumn("_guess", guess("text")).select(*docs.columns, "_guess.*")
+    return guess("text")
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents in one of the languages that ``lang`` names, unchanged. Those without letters go."""
-    found = identify(docs.select("doc_id", "text"), profiles(docs))
-    kept = found.where(F.col("lang_pred") != UNKNOWN).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    guess = spare_name(docs, "guess")
+    found = docs.withColumn(guess, language(profiles(docs)))
+    return found.where(F.col(guess)["lang_pred"] != UNKNOWN).drop(guess)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,5 +139,5 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     held_out = document_fold(3) == 1
     known = profiles(docs.where(~held_out).select("doc_id", "text", "lang"))
-    found = identify(docs.select("doc_id", "text", held_out.alias("held_out")), known)
-    return found.select("doc_id", "held_out", "lang_pred", "score")
+    found = docs.select("doc_id", held_out.alias("held_out"), language(known).alias("guess"))
+    return found.select("doc_id", "held_out", "guess.*")

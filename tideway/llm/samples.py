@@ -15,10 +15,22 @@ def labelled_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
     """About ``most`` rows of each label, or all if there are fewer.
 
     Rows are picked by a hash of ``doc_id``, so the same table gives the same
-    sample however it is stored. Rows without a label are left out.
+    sample however it is stored, and no row moves. Rows without a label are left
+    out. Labels are the few classes of a classifier; their counts go through the
+    driver.
     """
     rows = rows.where(F.col(label).isNotNull())
-    sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_size"))
+    sizes = rows.groupBy(label).count().collect()
+    if not sizes:
+        return rows
+    size = F.create_map(*(F.lit(x) for row in sizes for x in row))[F.col(label)]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = rows.join(sizes, F.col(label) == F.col("_label")).where(draw * F.col("_size") < most)
-    return picked.drop("_label", "_size")
+    return rows.where(draw * size < most)
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
