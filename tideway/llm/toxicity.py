@@ -15,10 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm.samples import document_fold, labelled_sample
+from tideway.llm.samples import document_fold, labelled_sample, spare_name
 from tideway.llm.storage import saved
 from tideway.sources.tables import table
 
@@ -115,16 +115,17 @@ class Model:
         return pd.Series(1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30))), dtype=float)
 
 
-def fit(rows: DataFrame, most: int = MOST_TEXTS) -> Model:
-    """Fit on documents with ``doc_id``, ``text`` and ``toxic`` (0 or 1; others are left out).
+def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> Model:
+    """Fit on the documents that ``labels`` marks as ``toxic``, 0 or 1; other labels are left out.
 
     The weights are fitted on one half of the sample, with dictionaries from the
     other half. The final dictionaries come from the whole sample. The constant
     is set so that the best cut between the classes lies at 0.3.
     Without documents of both classes every text scores 0.
     """
-    sample = labelled_sample(rows.where("toxic IN (0, 1) AND text IS NOT NULL"), "toxic", most)
-    sample = saved(sample.select("doc_id", "text", "toxic"), "labelled")
+    picked = labelled_sample(labels.select("doc_id", "toxic").where("toxic IN (0, 1)"), "toxic", most)
+    # The sample's size is bounded, so it goes to the texts and not they to it.
+    sample = saved(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "labelled")
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
     ordinary, toxic = recurring_words(sample.where(half == 0))
 
@@ -149,25 +150,21 @@ def fit(rows: DataFrame, most: int = MOST_TEXTS) -> Model:
     return Model(*final, weights)
 
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score`` from 0 to 1 for each whole ``text``. NULL and empty texts score like a text without windows."""
+def toxicity(model: Model) -> Column:
+    """The score from 0 to 1 of each whole ``text``. NULL and empty texts score like one without toxic windows."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return model.score(texts)
 
-    return docs.withColumn("score", score("text"))
-
-
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of the documents that have a label."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    return score("text")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.3, unchanged. The model learns from those with labels."""
-    found = scored(docs.select("doc_id", "text"), fit(labelled(docs, labels)))
-    return docs.join(found.where(F.col("score") < CUT).select("doc_id"), "doc_id", "left_semi")
+    score = spare_name(docs, "score")
+    found = docs.withColumn(score, toxicity(fit(docs, labels)))
+    return found.where(F.col(score) < CUT).drop(score)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -177,8 +174,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = table(spark, sf_dir, "documents")
     held_out = document_fold(4) == 2
-    model = fit(labelled(docs.where(~held_out), table(spark, sf_dir, "labels")))
-    found = scored(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    model = fit(docs, table(spark, sf_dir, "labels").where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("score"))
     return found.select(
         "doc_id", "held_out", "score", (F.col("score") >= CUT).cast("int").alias("predicted")
     )
