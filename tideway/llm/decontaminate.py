@@ -122,10 +122,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ranges of a document's words, in order and apart from each other. An item
     of fewer than 13 words is one window; one without words matches nothing; one
     with a NULL id marks words but isn't listed. NULL texts have no words.
-    Existing columns of the three names are an error.
+    Existing columns of the three names are replaced.
     """
-    if clash := {"n_words", "spans", "items"} & set(docs.columns):
-        raise ValueError(f"the documents already have columns named {sorted(clash)}")
     found = docs.withColumns(
         {
             "n_words": F.lit(0).cast("long"),
@@ -171,9 +169,14 @@ def contaminated() -> Column:
     return (hit_words() > 0) & (20 * hit_words() >= F.col("n_words"))
 
 
+def _with_all(docs: DataFrame) -> DataFrame:
+    """``text`` beside a column ``all`` with the whole row, which no new column can clash with."""
+    return docs.select("text", F.struct("*").alias("all"))
+
+
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, unchanged."""
-    return find_passages(docs, benchmark).where(~contaminated()).select(*docs.columns)
+    return find_passages(_with_all(docs), benchmark).where(~contaminated()).select("all.*")
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -184,7 +187,8 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         ranges = ([(s["start"], s["stop"]) for s in x] for x in spans)
         return pd.Series([without(t, x) if x else t for t, x in zip(text, ranges)], dtype=object)
 
-    return find_passages(docs, benchmark).withColumn("text", cut("text", "spans")).select(*docs.columns)
+    found = find_passages(_with_all(docs), benchmark)
+    return found.select(F.col("all").withField("text", cut("text", "spans")).alias("all")).select("all.*")
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

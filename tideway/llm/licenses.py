@@ -85,11 +85,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     Whole texts are read twice over, as sentences and as lines, because a notice
     may follow a line that ends without a stop. Known sentences that only one
-    reading finds count as well. NULL and empty texts have no licence; columns
-    of ``docs`` stay, and existing ones of the two names are an error.
+    reading finds count as well. NULL and empty texts have no licence. Existing
+    columns of the two names are replaced.
     """
-    if clash := {"license_sentences", "licenses"} & set(docs.columns):
-        raise ValueError(f"the documents already have columns named {sorted(clash)}")
+    docs = docs.drop("license_sentences", "licenses")
     text = F.coalesce("text", F.lit(""))
     by_line = _known(text, rf"{SENTENCE_END}|\n")
     by_sentence = _known(text, SENTENCE_END)

@@ -13,7 +13,8 @@ def numbered(df: DataFrame, group: list[str], order: list[str], out: str, bucket
     rows are numbered inside a bucket, after all rows of the buckets before it.
     So a group that holds a third of all rows is still sorted by many tasks.
     ``df`` is read twice, the first time for ``group`` and ``order`` only.
-    Rows equal in ``order`` are numbered in no particular order.
+    Rows equal in ``order`` are numbered in no particular order. An existing
+    column ``out`` is replaced.
     """
     bucket = F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int")
     keys = [*group, "_bucket"]
@@ -29,4 +30,4 @@ def numbered(df: DataFrame, group: list[str], order: list[str], out: str, bucket
     same = F.col("_bucket") == F.col("_of_bucket")
     for g in group:
         same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
-    return rows.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_row")).alias(out))
+    return rows.join(starts, same).select(*(c for c in df.columns if c != out), (F.col("_start") + F.col("_row")).alias(out))
