@@ -166,8 +166,9 @@ def build_graph(codes: DataFrame) -> DataFrame:
     ``codes`` comes from ``_codes`` and should hold no vector twice: copies would
     fill each other's lists. It is read once a round.
     """
-    parts = max(LEAST_PARTS, -(-codes.count() // PART))
-    edges = saved(_random_edges(codes.select(F.col("id").alias("node")), parts), "graph")
+    size = codes.count()
+    parts = max(LEAST_PARTS, -(-size // PART))
+    edges = saved(_random_edges(codes.select(F.col("id").alias("node")), max(1, size // PART)), "graph")
     for _ in range(ROUNDS):
         both = [
             edges.select(_part(F.col(c), parts).alias("part"), F.col(c).alias("center"), F.col(m).alias("member"), "fresh", F.lit(c == "node").alias("out"))

@@ -32,8 +32,9 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 MAX_PATTERNS = 400_000
 #: Rounds of the least-squares fit.
 FIT_ROUNDS = 150
-#: The share of each length that patterns take. What they leave has every length, so best fit finds a piece for most gaps.
-PATTERN_SHARE = 0.75
+#: Shares of each length that patterns may take. What they leave has every length, so best fit finds a piece for most
+#: gaps. Where few lengths add up, a smaller share needs fewer sequences.
+PATTERN_SHARES = (0.75, 0.25, 0.05)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -178,20 +179,19 @@ def piece_key(length, rank):
 
 
 def plan_packing(histogram: dict[int, int], capacity: int) -> Plan:
-    """Where the pieces of each length go."""
+    """Where the pieces of each length go: the plan with the fewest sequences among those of ``PATTERN_SHARES``."""
     counts = np.zeros(capacity + 1, np.int64)
     for length, many in histogram.items():
         counts[length] = many
-    plan = Plan(counts)
-    full = int(counts[capacity])
-    if full:
-        plan.put(capacity, full, 0, 0)
-        plan.sequences = full
-    if plan.left.any():
-        rows = patterns(capacity)
-        plan.follow(rows, whole(PATTERN_SHARE * fitted(plan.left.astype(float), rows)))
+    rows = patterns(capacity)
+    times = fitted(np.r_[counts[:-1], 0].astype(float), rows)
+    plans = []
+    for share in PATTERN_SHARES:
+        plan = Plan(counts)
+        plan.follow(rows, whole(share * times))
         plan.best_fit(capacity)
-    return plan
+        plans.append(plan)
+    return min(plans, key=lambda plan: plan.sequences)
 
 
 def pack(cut: DataFrame, capacity: int) -> DataFrame:

@@ -65,7 +65,7 @@ def features(text: str | None, ordinary: bytes, toxic: bytes) -> list[float]:
     saved_bytes = [0]
     for at in range(0, len(words), WINDOW):
         window = f" {' '.join(words[at : at + WINDOW])} ".encode("utf-8", "replace")
-        saved_bytes.append(len(plain(window)) - len(marked(window)))
+        saved_bytes.append(max(0, len(plain(window)) - len(marked(window))))
     gains = np.array(saved_bytes, float)
     windows = max(len(gains) - 1, 1)
     shrunk = (gains >= 1).sum()
@@ -146,6 +146,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> Model:
     f1 = 2 * hits / (np.arange(1, len(y) + 1) + y.sum())
     best = int(f1.argmax())
     cut = (level[order][best] + level[order][min(best + 1, len(y) - 1)]) / 2
+    # A text that the toxic dictionary never shortens is not toxic.
+    cut = max(cut, weights[-1] + 0.01)
     weights[-1] += np.log(CUT / (1 - CUT)) - cut
     return Model(*final, weights)
 
