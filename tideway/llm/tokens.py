@@ -18,13 +18,8 @@ MARKS = r"!-&(-/:-@\[-`{-~"
 CHUNKS = re.compile(rf"[ \n]*[{LETTERS}]+(?=[ \n{MARKS}])|[ \n]*[{MARKS}]+(?=[{LETTERS}])|[ \n]*[^ \n]+|[ \n]+")
 #: White space other than blanks and line feeds. Texts that hold any are encoded in one piece.
 OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Chunks kept before those not seen lately are dropped: about 200 MB, and as much again for the older ones.
-KEPT_CHUNKS = 800_000
-
-
-def tokenizer_file(name: str) -> str:
-    """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+#: Chunks kept before those not seen lately are dropped: about 70 MB, and as much again for the older ones.
+KEPT_CHUNKS = 300_000
 
 
 class Encoder(dict):
