@@ -92,3 +92,18 @@ def test_plain_number(spark):
     df = spark.createDataFrame([(1.5,), (100.0,), (0.0,), (-0.25,)], "d double")
     got = [r.s for r in df.select(plain_number(F.col("d")).alias("s")).collect()]
     assert got == ["1.5", "100", "0", "-0.25"]
+
+
+def test_terms_keep_letters_whose_lower_case_has_a_mark(spark):
+    df = spark.createDataFrame([("İstanbul x",)], "t string")
+    assert df.select(analyze(F.col("t"))).first()[0] == ["i\u0307stanbul", "x"]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from tideway.functions.values import legacy_int, typed_value
+
+    df = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
+    for kind in ("INTEGER", "BIGINT", "DECIMAL"):
+        assert [r[0] is None for r in df.select(typed_value(F.col("t"), kind)[0]).collect()] == [False, True, True]
+    long = spark.createDataFrame([("1." + "9" * 19,), ("-1.9",), ("+5.",), ("99999999999",)], "t string")
+    assert [r[0] for r in long.select(legacy_int(F.col("t"))).collect()] == [1, -1, 5, None]

@@ -166,10 +166,42 @@ def test_approximations_within_bounds(spark, sf):
     assert ok >= 0.95 * n
 
 
-def test_spread_keeps_rows_and_leaves_wide_scans(spark, sf):
-    one_file = I.forward(spark, sf)
-    spread = I.spread(one_file)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert spark_rows(spread) == spark_rows(one_file)
-    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
-    assert I.spread(wide) is wide
+def test_pulse_without_a_number_is_bad(spark, sf, tmp_path):
+    for name in ("forward_messages", "return_messages"):
+        rows = spark.read.parquet(f"{sf}/{name}.parquet").limit(1).withColumn("value", F.lit(b"S|C01|2025-03-03 00:00:00.000"))
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = pulses.pulse_reconciliation(spark, str(tmp_path)).where("stream = 'S'").first()
+    assert (found["pulsed"], found["bad_pulses"]) == (0, 1)
+
+
+def test_streams_follow_topics_catalog_and_rules(spark, sf, tmp_path):
+    """A further stream, a second topic generation and a newly enabled rule each give complete results."""
+    catalog = I.catalog(spark, sf)
+    new = catalog.where("table_name = 'PAY_TXN' AND schema_name = 'BDS_STREAMS'").withColumn("table_name", F.lit("EXTRA"))
+    catalog.unionByName(new).write.parquet(str(tmp_path / "catalog_columns.parquet"))
+    pay = I.forward(spark, sf, "PAY_TXN")
+    more = [pay.withColumn("topic", F.lit(t)) for t in ("EXTRA", "PAY_TXN_20260101000000")]
+    pay.unionByName(more[0]).unionByName(more[1]).write.parquet(str(tmp_path / "forward_messages.parquet"))
+    rules = spark.read.parquet(f"{sf}/token_rules.parquet")
+    extra = rules.where("stream_name = 'PAY_TXN'").withColumn("stream_name", F.lit("EXTRA")).withColumn("domain", F.lit("new"))
+    rules.where("stream_name = 'PAY_TXN'").unionByName(extra).write.parquet(str(tmp_path / "token_rules.parquet"))
+    spark.read.parquet(f"{sf}/token_vault.parquet").write.parquet(str(tmp_path / "token_vault.parquet"))
+    one = records.merge_streams(spark, sf).where("stream_name = 'PAY_TXN'").count()
+    merged = records.merge_streams(spark, str(tmp_path)).groupBy("stream_name").count().collect()
+    assert {r[0]: r[1] for r in merged} == {"PAY_TXN": 2 * one, "EXTRA": one}
+    assert vault.vault_reveal(spark, str(tmp_path)).count() == 2 * vault.vault_reveal(spark, sf).count()
+    assert vault.vault_update(spark, str(tmp_path)).where("domain = 'new'").count() > 0
+    bad = {r["topic"]: r["count"] for r in records.quarantine(spark, str(tmp_path)).groupBy("topic").count().collect()}
+    assert len(bad) == 3 and len(set(bad.values())) == 1
+
+
+def test_a_failed_pulse_query_stops_the_landing(spark, tmp_path):
+    from tideway.streaming.pipeline import RunningStream
+
+    rate = spark.readStream.format("rate").load()
+    landing = rate.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start()
+    broken = rate.select(F.raise_error(F.lit("made up for the test")).alias("x"))
+    pulse = broken.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "b")).start()
+    with pytest.raises(RuntimeError):
+        RunningStream(landing, pulse).await_termination()
+    assert not landing.isActive

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tideway.functions.times import seconds_text
 
-_PLAIN_DECIMAL = "^-?[0-9]+(\\.[0-9]+)?$"
+_PLAIN_DECIMAL = "^-?[0-9]+(\\.[0-9]+)?\\z"
 _CLOCK_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?$"
 
 

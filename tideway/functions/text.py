@@ -20,6 +20,8 @@ def strip_control_chars(text: Column) -> Column:
 def analyze(text: Column) -> Column:
     """Lower-cased word terms of ``text`` in order, repeats kept.
 
-    NULL gives NULL; text with no letter or digit gives an empty array.
+    NULL gives NULL; text with no letter or digit gives an empty array. Runs are
+    found first and lower-cased then, because a lower-case letter may come with a
+    mark that would end a run.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), F.lower)

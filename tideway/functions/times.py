@@ -15,7 +15,7 @@ HOUR_KEY_FORMAT = "yyyy-MM-dd_HH"
 
 def parse_compact_ts(text: Column) -> Column:
     """``yyyyMMddHHmmss`` text to a timestamp; NULL unless a real date-time."""
-    return F.when(text.rlike("^[0-9]{14}$"), F.try_to_timestamp(text, F.lit(COMPACT_FORMAT)))
+    return F.when(text.rlike("^[0-9]{14}\\z"), F.try_to_timestamp(text, F.lit(COMPACT_FORMAT)))
 
 
 def format_compact_ts(ts: Column) -> Column:

@@ -35,10 +35,11 @@ SPARK_TYPES = {
 
 CHARACTER_TYPES = frozenset({"VARCHAR", "NVARCHAR"})
 
-_INTEGER_TEXT = "^-?[0-9]+$"
-_DECIMAL_TEXT = "^-?[0-9]+(\\.[0-9]+)?$"
+# The end is \\z: a dollar sign would also match before a final line break.
+_INTEGER_TEXT = "^-?[0-9]+\\z"
+_DECIMAL_TEXT = "^-?[0-9]+(\\.[0-9]+)?\\z"
 # Legacy numeric text: optional sign, digits, optional fraction.
-_LEGACY_NUMBER = "^[+-]?[0-9]+(\\.[0-9]*)?$"
+_LEGACY_NUMBER = "^[+-]?[0-9]+(\\.[0-9]*)?\\z"
 
 
 def spark_type(type_name: str) -> str:
@@ -87,5 +88,5 @@ def legacy_int(text: Column) -> Column:
     trimmed = F.trim(text)
     return F.when(
         trimmed.rlike(_LEGACY_NUMBER),
-        trimmed.try_cast("decimal(38,18)").try_cast("int"),
+        F.substring_index(trimmed, ".", 1).try_cast("int"),
     )

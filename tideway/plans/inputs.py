@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.functions.values import SPARK_TYPES
 from tideway.session import use_utc
-from tideway.sources.catalog import CatalogColumn, stream_columns, streams_columns
+from tideway.sources.catalog import STREAM_SCHEMA, CatalogColumn, stream_columns, streams_columns
 from tideway.sources.tables import table
 from tideway.sources.topics import stream_of_topic
 
-STREAMS = ("GEO_EVENT", "METER_READ", "PAY_TXN")
-
 
 def start(spark: SparkSession) -> None:
     use_utc(spark)
@@ -36,26 +35,23 @@ def forward(spark: SparkSession, tables_dir: str, stream: str | None = None) ->
     return df
 
 
-def live(df: DataFrame) -> DataFrame:
-    """Records with a payload; NULL values are tombstones."""
-    return df.where(F.col("value").isNotNull())
+def published_streams(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The streams that have forward topics, from the topics' names alone."""
+    names = forward(spark, tables_dir).select(stream_of_topic(F.col("topic")).alias("stream")).distinct()
+    return sorted(r["stream"] for r in names.collect())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core before CPU-heavy per-record work.
+def defined_streams(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The streams whose catalog tables have supported types only."""
+    own = catalog(spark, tables_dir).where(F.col("schema_name") == STREAM_SCHEMA)
+    supported = F.every(F.upper("data_type_name").isin(*SPARK_TYPES)).alias("supported")
+    names = own.groupBy(F.upper("table_name").alias("stream")).agg(supported).where("supported")
+    return sorted(r["stream"] for r in names.collect())
 
-    A large dump has far more file splits than the cluster has cores and is
-    returned unchanged, with no shuffle. A scan with fewer splits than cores
-    (one small file, one row group) is dealt round-robin, so decoding does
-    not run on a single core. Counting splits plans the scan; it runs no job.
-    A streaming DataFrame is returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def live(df: DataFrame) -> DataFrame:
+    """Records with a payload; NULL values are tombstones."""
+    return df.where(F.col("value").isNotNull())
 
 
 def returns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,7 +104,8 @@ def pulse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """C01 pulse counts against forward records per stream and hour."""
     parts = pulse_fields(F.col("value").cast("string"))
     number = F.get(parts, 3)
-    good = number.rlike("^-?[0-9]+$") & number.try_cast("bigint").isNotNull()
+    # A pulse that ends before its number is as bad as one with an empty number.
+    good = F.coalesce(number.rlike("^-?[0-9]+\\z") & number.try_cast("bigint").isNotNull(), F.lit(False))
     pulses = distinct_records(
         I.returns(spark, tables_dir).select(
             *RECORD_KEY,

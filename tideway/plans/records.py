@@ -67,8 +67,8 @@ def positional_decode_compat(spark: SparkSession, tables_dir: str, stream: str =
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every stream that typed decoding cannot take cleanly."""
-    stream_cols = I.columns_of(spark, tables_dir, I.STREAMS)
-    records = I.spread(I.live(I.forward(spark, tables_dir)).select(*RECORD_KEY, "value"))
+    stream_cols = I.columns_of(spark, tables_dir, I.published_streams(spark, tables_dir))
+    records = I.live(I.forward(spark, tables_dir)).select(*RECORD_KEY, "value")
     checked = R.decode_failures(records, stream_cols, keep=RECORD_KEY)
     failed = checked.where(F.col("reason").isNotNull())
     return distinct_records(
@@ -96,9 +96,9 @@ def int_coerce_columns(spark: SparkSession, tables_dir: str, stream: str = "GEO_
     return distinct_records(decoded)
 
 
-def catalog_projection(spark: SparkSession, tables_dir: str, streams: tuple[str, ...] = I.STREAMS) -> DataFrame:
+def catalog_projection(spark: SparkSession, tables_dir: str, streams: list[str] | None = None) -> DataFrame:
     """Each stream's row schema: lower-cased names in position order with Spark types."""
-    return _catalog_projection(I.catalog(spark, tables_dir), list(streams))
+    return _catalog_projection(I.catalog(spark, tables_dir), streams or I.defined_streams(spark, tables_dir))
 
 
 def _fields_of(stream: str, spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
@@ -154,7 +154,7 @@ def strip_control_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def merge_streams(spark: SparkSession, tables_dir: str, streams: tuple[str, ...] = I.STREAMS) -> DataFrame:
+def merge_streams(spark: SparkSession, tables_dir: str, streams: list[str] | None = None) -> DataFrame:
     """All forward topics as one dataset by column name, duplicates kept."""
     sources = [
         distinct_records(
@@ -164,7 +164,7 @@ def merge_streams(spark: SparkSession, tables_dir: str, streams: tuple[str, ...]
                 F.col("value").cast("string").alias("value"),
             )
         )
-        for s in streams
+        for s in streams or I.published_streams(spark, tables_dir)
     ]
     return R.merge_streams(*sources)
 

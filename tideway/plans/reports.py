@@ -61,7 +61,7 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _source_rows(spark: SparkSession, tables_dir: str, stream: str | None = None) -> DataFrame:
-    records = I.spread(I.live(I.forward(spark, tables_dir, stream)).select(*RECORD_KEY, "timestamp", "value"))
+    records = I.live(I.forward(spark, tables_dir, stream)).select(*RECORD_KEY, "timestamp", "value")
     parsed = R.with_fields(records)
     return parsed.withColumn("stream", stream_of_topic(F.col("topic"))).withColumn(
         "source_code", field(F.col("_fields"), 2)
@@ -77,8 +77,8 @@ def source_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_error_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of records failing typed decoding, per stream, source and day."""
-    stream_cols = I.columns_of(spark, tables_dir, I.STREAMS)
-    records = I.spread(I.live(I.forward(spark, tables_dir)).select(*RECORD_KEY, "timestamp", "value"))
+    stream_cols = I.columns_of(spark, tables_dir, I.published_streams(spark, tables_dir))
+    records = I.live(I.forward(spark, tables_dir)).select(*RECORD_KEY, "timestamp", "value")
     checked = R.decode_failures(records, stream_cols, keep=[*RECORD_KEY, "timestamp"])
     rows = distinct_records(
         checked.select(
@@ -98,7 +98,7 @@ def decode_error_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFra
 def generation_lag_by_hour(spark: SparkSession, tables_dir: str, stream: str = "GEO_EVENT",
                            index: int = R.GEN_TS_INDEX) -> DataFrame:
     """Delay from generation stamp to record time, per record hour."""
-    records = I.spread(I.live(I.forward(spark, tables_dir, stream)).select(*RECORD_KEY, "timestamp", "value"))
+    records = I.live(I.forward(spark, tables_dir, stream)).select(*RECORD_KEY, "timestamp", "value")
     parsed = R.with_fields(records)
     gen_time = parse_compact_ts(R.generation_stamp(F.col("_fields"), index))
     lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(gen_time)) / F.lit(1e6)
@@ -181,7 +181,7 @@ def approx_message_size_quantiles(spark: SparkSession, tables_dir: str, accuracy
 def decoded(spark: SparkSession, tables_dir: str, stream: str, extra: list[str] | None = None) -> DataFrame:
     """Distinct live records of a stream, typed-decoded by its catalog."""
     cols = I.columns(spark, tables_dir, stream)
-    records = I.spread(I.live(I.forward(spark, tables_dir, stream)).select(*RECORD_KEY, "timestamp", "value"))
+    records = I.live(I.forward(spark, tables_dir, stream)).select(*RECORD_KEY, "timestamp", "value")
     return R.decode_typed(records, cols, keep=[*RECORD_KEY, "timestamp", *(extra or [])])
 
 

@@ -64,12 +64,14 @@ class RunningStream:
 
     def await_termination(self) -> None:
         """Wait until both queries end; stop everything as soon as one fails."""
-        for q in self.queries():
-            try:
-                q.awaitTermination()
-            except Exception as err:
-                self.stop()
-                raise RuntimeError(f"query {q.name} failed: {err}") from err
+        while any(q.isActive for q in self.queries()):
+            self.check()
+            for q in self.queries():
+                try:
+                    q.awaitTermination(1)
+                except Exception as err:
+                    self.stop()
+                    raise RuntimeError(f"query {q.name} failed: {err}") from err
         self.check()
 
     def stop(self) -> None:

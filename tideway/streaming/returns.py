@@ -32,11 +32,15 @@ def _existing(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def append_new(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
-    """Append rows whose ``(topic, offset)`` is not in the table yet."""
+    """Append rows whose ``(topic, offset)`` is not in the table yet.
+
+    Rows without an offset can't be told apart from replays, so all are appended.
+    """
     have = _existing(spark, table_path)
-    fresh = rows.dropDuplicates(["topic", "offset"])
+    fresh = rows.where("offset IS NOT NULL").dropDuplicates(["topic", "offset"])
     if have is not None:
         fresh = fresh.join(have, ["topic", "offset"], "left_anti")
+    fresh = fresh.unionByName(rows.where("offset IS NULL"))
     fresh.write.mode("append").parquet(table_path)
 
 
