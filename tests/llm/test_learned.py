@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tideway.llm import langid, neighbours, toxicity
@@ -57,6 +58,23 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 600 and len(found) == 600
 
 
+@pytest.mark.parametrize("kind, noise", [("float", 1e-3), ("float", 1e-4), ("double", 1e-9)])
+def test_neighbours_within_a_large_group_of_near_copies(spark, kind, noise):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 64)) / 8
+    x[:3000] = x[0] + noise * rng.normal(size=(3000, 64))
+    x = x.astype(np.float32 if kind == "float" else np.float64).astype(float)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], f"vec_id long, embedding array<{kind}>")
+    asks = (F.col("vec_id") % 50 == 0) & (F.col("vec_id") < 3000)
+    found = neighbours.nearest(frame, "vec_id", "embedding", asks).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        far = ((x - x[query]) ** 2).sum(axis=1)
+        far[query] = np.inf
+        hits += len(set(np.argsort(far)[:10]) & set(own["id"]))
+    assert len(found) == 600 and hits >= 0.9 * 600
+
+
 def test_fewer_vectors_than_asked_for(spark):
     few = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(4)], "vec_id long, embedding array<float>")
     rows = neighbours.nearest(few, "vec_id", "embedding", F.col("vec_id") == 0).orderBy("rank").collect()

@@ -31,8 +31,6 @@ SETTLED = 0.12
 PART, QUERY_PART, LEAST_PARTS = 4096, 64, 16
 #: Nearest vectors that a query keeps on its way. More find better neighbours and take longer.
 BEAM = 180
-#: Candidates whose exact distances decide, for each neighbour asked for: the components on the way are rounded.
-EXACT = 4
 #: Better neighbours that one part reports for a node in one round.
 REPORTED = 10
 EDGE = "node long, near long, distance float, fresh boolean"
@@ -51,23 +49,10 @@ def usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def _codes(vectors: DataFrame) -> DataFrame:
-    """``id, scale, code``: components as whole numbers from -127 to 127 times a scale of the vector's own."""
-
-    @F.pandas_udf("scale float, code binary")
-    def code(vectors: pd.Series) -> pd.DataFrame:
-        x = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, 1))
-        scale = np.abs(x).max(axis=1) / 127
-        return pd.DataFrame({"scale": scale, "code": [r.tobytes() for r in np.rint(x / scale[:, None]).astype(np.int8)]})
-
-    return vectors.select("id", code("vector").alias("c")).select("id", "c.*")
-
-
-def _decoded(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _stacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted ids and their vectors."""
     rows = rows.sort_values("id")
-    codes = np.frombuffer(b"".join(rows["code"]), np.int8).reshape(len(rows), -1 if len(rows) else 1)
-    return rows["id"].to_numpy(), codes.astype(np.float32) * rows["scale"].to_numpy(np.float32)[:, None]
+    return rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()) if len(rows) else np.zeros((0, 1), np.float32)
 
 
 def _part(node: Column, parts: int) -> Column:
@@ -106,9 +91,8 @@ def _compare(edges: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
     """
     if edges.empty:
         return pd.DataFrame({"node": [], "near": [], "distance": [], "fresh": []})
-    nodes, x = _decoded(vectors)
+    nodes, x = _stacked(vectors)
     worst = vectors.sort_values("id")["worst"].to_numpy(np.float32)
-    norms = (x * x).sum(axis=1)
     centers, center = np.unique(edges["center"].to_numpy(), return_inverse=True)
     member = np.searchsorted(nodes, edges["member"].to_numpy())
     fresh, out = edges["fresh"].to_numpy(bool), edges["out"].to_numpy(bool)
@@ -118,10 +102,14 @@ def _compare(edges: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         for k in (fresh & out, fresh & ~out, ~fresh & out, ~fresh & ~out)
     ]
     new, every = np.hstack(kinds[:2]), np.hstack(kinds)
+    mine = np.searchsorted(nodes, centers)
     found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32)]
     for at in range(0, len(centers), 512):
         a, b = new[at : at + 512], every[at : at + 512]
-        far = norms[a][:, :, None] + norms[b][:, None, :] - 2 * (x[a] @ x[b].transpose(0, 2, 1))
+        # Seen from their center, near copies are as far apart as their lengths, so that no digits cancel out.
+        origin = x[mine[at : at + 512], None, :]
+        p, q = x[a] - origin, x[b] - origin
+        far = (p * p).sum(axis=2)[:, :, None] + (q * q).sum(axis=2)[:, None, :] - 2 * (p @ q.transpose(0, 2, 1))
         one, two = np.broadcast_to(a[:, :, None], far.shape), np.broadcast_to(b[:, None, :], far.shape)
         real = (one >= 0) & (two >= 0) & (one != two)
         for u, v in ((one, two), (two, one)):
@@ -129,10 +117,9 @@ def _compare(edges: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
             found = [np.concatenate([old, more[better]]) for old, more in zip(found, (u, v, far))]
         best = _best(*found, REPORTED)
         found = [column[best] for column in found]
-    mine = np.searchsorted(nodes, centers)
     row, place = np.nonzero(kinds[0] >= 0)
     u, v = mine[row], kinds[0][row, place]
-    used = np.maximum(norms[u] + norms[v] - 2 * (x[u] * x[v]).sum(axis=1), 0)
+    used = ((x[u] - x[v]) ** 2).sum(axis=1)
     return pd.DataFrame(
         {
             "node": nodes[np.concatenate([found[0], u])],
@@ -160,15 +147,15 @@ def _random_edges(nodes: DataFrame, parts: int) -> DataFrame:
     return edges.select("node", "near", F.lit(3e38).cast("float").alias("distance"), F.lit(True).alias("fresh"))
 
 
-def build_graph(codes: DataFrame) -> DataFrame:
+def build_graph(vectors: DataFrame) -> DataFrame:
     """``node, near, distance, fresh``: about the nearest neighbours of every node, by squared distance.
 
-    ``codes`` comes from ``_codes`` and should hold no vector twice: copies would
+    ``vectors`` has ``id, vector`` and should hold no vector twice: copies would
     fill each other's lists. It is read once a round.
     """
-    size = codes.count()
+    size = vectors.count()
     parts = max(LEAST_PARTS, -(-size // PART))
-    edges = saved(_random_edges(codes.select(F.col("id").alias("node")), max(1, size // PART)), "graph")
+    edges = saved(_random_edges(vectors.select(F.col("id").alias("node")), max(1, size // PART)), "graph")
     for _ in range(ROUNDS):
         both = [
             edges.select(_part(F.col(c), parts).alias("part"), F.col(c).alias("center"), F.col(m).alias("member"), "fresh", F.lit(c == "node").alias("out"))
@@ -179,8 +166,8 @@ def build_graph(codes: DataFrame) -> DataFrame:
         worst = edges.groupBy(F.col("node").alias("id")).agg(
             F.when(F.count("*") >= DEGREE, F.max("distance")).otherwise(F.lit(3e38)).cast("float").alias("worst")
         )
-        vectors = _spread(codes.join(worst, "id", "left").na.fill(3e38, ["worst"]), members)
-        found = around.groupBy("part").cogroup(vectors.groupBy("to")).applyInPandas(_compare, EDGE)
+        spread = _spread(vectors.join(worst, "id", "left").na.fill(3e38, ["worst"]), members)
+        found = around.groupBy("part").cogroup(spread.groupBy("to")).applyInPandas(_compare, EDGE)
         merged = edges.unionByName(found).groupBy(_part(F.col("node"), parts)).applyInPandas(_keep_nearest, EDGE)
         edges = saved(merged, "graph")
         share = edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0]
@@ -193,8 +180,8 @@ def _step(pool: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
     """The nearest nodes of each query in a part, after its new candidates are measured."""
     if pool.empty:
         return pd.DataFrame({"query": [], "node": [], "distance": [], "open": []})
-    nodes, x = _decoded(vectors[~vectors["asks"]])
-    queries, q = _decoded(vectors[vectors["asks"]])
+    nodes, x = _stacked(vectors[~vectors["asks"]])
+    queries, q = _stacked(vectors[vectors["asks"]])
     known = pool["distance"].notna().to_numpy()
     pool = pool.iloc[np.argsort(~known, kind="stable")].drop_duplicates(["query", "node"])
     distance = pool["distance"].to_numpy(np.float32).copy()
@@ -209,10 +196,10 @@ def _step(pool: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
     return pool.iloc[best][["query", "node", "distance", "open"]]
 
 
-def search_graph(queries: DataFrame, starts: DataFrame, codes: DataFrame, graph: DataFrame) -> DataFrame:
+def search_graph(queries: DataFrame, starts: DataFrame, vectors: DataFrame, graph: DataFrame) -> DataFrame:
     """``query, node, distance``: the nearest nodes that a greedy walk finds for each query.
 
-    ``queries`` has codes like the nodes' own, and ``starts`` has ``query, node``:
+    ``queries`` and ``vectors`` have ``id, vector``, and ``starts`` has ``query, node``:
     where each query begins, for instance at itself. In each step a query looks
     at the neighbours, in both directions, of all near nodes that it hasn't
     looked from yet. It ends when none of its ``BEAM`` nearest is left.
@@ -220,14 +207,14 @@ def search_graph(queries: DataFrame, starts: DataFrame, codes: DataFrame, graph:
     parts = max(1, -(-queries.count() // QUERY_PART))
     links = graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near")))
     links = saved(links.distinct(), "links")
-    asked = queries.select(_part(F.col("id"), parts).alias("to"), "id", "scale", "code", F.lit(True).alias("asks"))
+    asked = queries.select(_part(F.col("id"), parts).alias("to"), "id", "vector", F.lit(True).alias("asks"))
     fresh = starts.select("query", "node", F.lit(None).cast("float").alias("distance"))
     pool = None
     while True:
         rows = fresh if pool is None else fresh.unionByName(pool.select("query", "node", "distance"))
         rows = rows.withColumn("part", _part(F.col("query"), parts))
-        vectors = _spread(codes, rows.where("distance IS NULL").select("part", "node")).withColumn("asks", F.lit(False))
-        both = vectors.unionByName(asked)
+        spread = _spread(vectors, rows.where("distance IS NULL").select("part", "node")).withColumn("asks", F.lit(False))
+        both = spread.unionByName(asked)
         pool = saved(rows.groupBy("part").cogroup(both.groupBy("to")).applyInPandas(_step, POOL), "pool")
         if pool.where("open").isEmpty():
             return pool.select("query", "node", "distance")
@@ -239,7 +226,7 @@ def nearest(rows: DataFrame, key: str, vector: str, asks: Column, most: int = 10
     """``query_id, rank, id, score``: the ``most`` nearest other rows of each row for which ``asks`` holds.
 
     Nearness is the Euclidean distance of the original vectors in double
-    precision; ties go to the smaller id. Rows that ``usable`` leaves out take no
+    precision, measured for all that the walk ends with; ties go to the smaller id. Rows that ``usable`` leaves out take no
     part. Equal vectors are one node of the graph, and all of them can be found.
     """
     own = saved(usable(rows, key, vector), "vectors")
@@ -248,14 +235,14 @@ def nearest(rows: DataFrame, key: str, vector: str, asks: Column, most: int = 10
     first = own.withColumn("place", rank).where(F.col("place") <= most + 1)
     equal = saved(first.withColumn("node", F.min("id").over(Window.partitionBy("vector"))), "equal")
     nodes = equal.where("place = 1").select("node", "vector")
-    codes = saved(_codes(nodes.withColumnRenamed("node", "id")), "codes")
+    # Components keep their own precision on the way: rounded ones would shuffle near copies.
+    kind = "array<float>" if rows.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
+    compared = saved(nodes.select(F.col("node").alias("id"), F.col("vector").cast(kind)), "nodes")
     asking = own.join(rows.where(asks).select(F.col(key).cast("long").alias("id")).distinct(), "id", "left_semi")
     asking = saved(asking.join(nodes, "vector").select("id", "vector", "node"), "queries")
     # Queries with equal vectors walk the graph as one.
-    walking = codes.join(asking.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-    found = search_graph(walking, walking.select(F.col("id").alias("query"), F.col("id").alias("node")), codes, build_graph(codes))
-    near = Window.partitionBy("query").orderBy("distance", "node")
-    found = found.withColumn("place", F.row_number().over(near)).where(F.col("place") <= EXACT * most)
+    walking = compared.join(asking.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    found = search_graph(walking, walking.select(F.col("id").alias("query"), F.col("id").alias("node")), compared, build_graph(compared))
     pairs = found.select("query", "node").join(equal.select("node", F.col("id").alias("other"), F.col("vector").alias("v")), "node")
     pairs = pairs.drop("node").join(asking, F.col("query") == F.col("node")).where("id != other")
     score = F.sqrt(F.aggregate(F.zip_with("vector", "v", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, d: s + d))
