@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tideway.llm import chat, components, decontaminate, licenses, packing, sharding, simhash, token_files
 from tideway.llm.tokens import encoder, tokenizer_file
@@ -46,10 +47,12 @@ def test_shards_of_odd_rows(odd_docs, no_docs):
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_same_ids(spark, sf, file):
-    own = encoder(tokenizer_file(file))
+    own, fresh = encoder(tokenizer_file(file)), Tokenizer.from_file(tokenizer_file(file))
     texts = [r["text"] for r in spark.read.parquet(f"{sf}/documents.parquet").select("text").limit(150).collect()]
-    for text in [*texts, "a  b   c", "it's-'ll\n\n x", "é́ a., b", "a b\tc", "12a.b", " ", "x***y", "don't."]:
-        assert own.ids(text) == own.whole(text)
+    # Made-up texts that quote an end mark.
+    marked = ["one <|endoftext|> two", "a<|endoftext|>b", "<|endoftext|>", "<|ENDOFTEXT|> <|endof text|>"]
+    for text in [*texts, "a  b   c", "it's-'ll\n\n x", "é́ a., b", "a b\tc", "12a.b", " ", "x***y", "don't.", *marked]:
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == fresh.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_places_every_token_once(spark, sf):

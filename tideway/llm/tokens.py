@@ -33,7 +33,8 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Strings with an id of their own, such as an end mark. They may lie across chunks.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
@@ -49,7 +50,7 @@ class Encoder(dict):
         """The ids of the whole text, the same as without the memory; none for NULL."""
         if not text:
             return b""
-        if OTHER_SPACE.search(text):
+        if OTHER_SPACE.search(text) or any(token in text for token in self.added):
             return self.whole(text)
         if len(self) > KEPT_CHUNKS:
             self.older = dict(self)
