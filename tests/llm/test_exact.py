@@ -194,6 +194,56 @@ def test_chat_windows_keep_budget_and_give_turns_back(spark):
     assert chat.window_digests(windows.where("conv_id < 0")).count() == 0
 
 
+#: Notices as their publishers word and wrap them.
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "GPL-2.0-only": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+    "CC0-1.0": """You should have received a copy of the CC0 Public Domain Dedication along
+with this software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.""",
+}
+
+
+def test_licences_are_found_by_their_real_notices(spark):
+    frame = spark.createDataFrame([(n, f"Copyright (C) 2020 A. Name\n\n{t}\n\nMore.") for n, t in NOTICES.items()], "name string, text string")
+    assert {r["name"]: r["licenses"] for r in licenses.find_licenses(frame).collect()} == {name: [name] for name in NOTICES}
+
+
+def test_every_licence_rule_can_match(spark):
+    texts = [(k, name, ".\n\n".join(licenses.SENTENCES[s] for s in rule)) for k, (name, rule) in enumerate(licenses.RULES)]
+    found = licenses.find_licenses(spark.createDataFrame(texts, "k int, name string, text string"))
+    assert [(r["name"], r["licenses"]) for r in found.collect() if r["name"] not in r["licenses"]] == []
+
+
 def test_licences_are_found_in_order(spark, odd_docs, no_docs):
     s = licenses.SENTENCES
     texts = {

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tideway.sources.tables import table
 
-#: Sentences of public licences and of the usual notices, by identifier.
+#: Sentences of public licences and of the usual notices, by identifier. None goes on after a ``SENTENCE_END``.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-notice-long": 'Licensed under the Apache License, Version 2.0 (the "License")',
     "apache-comply": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-copy-at": "You may obtain a copy of the License at",
+    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "apache-basis": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied',
     "apache-see": "See the License for the specific language governing permissions and limitations under the License",
     "mit-notice": "Released under the MIT License",
@@ -28,32 +30,88 @@ SENTENCES = {
     "mit-keep": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     "mit-as-is": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT',
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "mpl-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
+    "mpl-copy-http": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
+    "unlicense-release": "This is free and unencumbered software released into the public domain",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-copy": "You should have received a copy of the CC0 Public Domain Dedication along with this software",
     "cc-by-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-notice-short": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
     "reserved": "All rights reserved",
 }
+#: GNU licences by the name in their notices, with the versions that each has.
+GNU = {
+    "GPL": ("General", ["2", "3"]),
+    "LGPL": ("Lesser General", ["2.1", "3"]),
+    "LGPL-library": ("Library General", ["2"]),
+    "AGPL": ("Affero General", ["3"]),
+}
+
+
+def _gnu_notices() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
+    """Sentences and rules of the GNU notices.
+
+    They follow "This program is free software" and a colon or semicolon. The
+    version comes after a comma, after a semicolon, or within the licence's name.
+    """
+    sentences, rules = {}, []
+    for short, (name, versions) in GNU.items():
+        grant = f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License"
+        published = "as published by the Free Software Foundation"
+        start = short.lower()
+        sentences[f"{start}-grant"] = f"{grant} {published}"
+        for version in versions:
+            spdx = f"{short.partition('-')[0]}-{version if '.' in version else version + '.0'}"
+            only, later = f"version {version} of the License", f"either version {version} of the License, or (at your option) any later version"
+            sentences |= {
+                f"gnu-{version}-only": only,
+                f"gnu-{version}-later": later,
+                f"{start}-{version}-only": f"{grant} {published}, {only}",
+                f"{start}-{version}-named": f"{grant} version {version} {published}",
+                f"{start}-{version}-later": f"{grant} {published}, {later}",
+            }
+            rules += [
+                (f"{spdx}-only", [f"{start}-grant", f"gnu-{version}-only"]),
+                (f"{spdx}-only", [f"{start}-{version}-only"]),
+                (f"{spdx}-only", [f"{start}-{version}-named"]),
+                (f"{spdx}-or-later", [f"{start}-grant", f"gnu-{version}-later"]),
+                (f"{spdx}-or-later", [f"{start}-{version}-later"]),
+            ]
+    return sentences, rules
+
+
+GNU_SENTENCES, GNU_RULES = _gnu_notices()
+SENTENCES |= GNU_SENTENCES
 #: Licences with the sentences that prove them, in order. A longer rule that begins with a shorter one makes it redundant.
 RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-notice-long", "apache-comply"]),
     ("Apache-2.0", ["apache-copy", "apache-basis"]),
+    ("Apache-2.0", ["apache-copy-at", "apache-address", "apache-basis"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-notice-licensed"]),
     ("MIT", ["mit-grant", "mit-keep"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute"]),
+    *GNU_RULES,
+    ("MPL-2.0", ["mpl-notice", "mpl-copy"]),
+    ("MPL-2.0", ["mpl-notice", "mpl-copy-http"]),
+    ("Unlicense", ["unlicense-release"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-copy"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-4.0", ["cc-by-notice-short"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
