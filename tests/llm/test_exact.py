@@ -124,6 +124,15 @@ def test_near_duplicates_equal_brute_force(spark, sf, odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcd")
+    rows = [(1, a), (1, a), (1, b), (2, b), (None, a), (None, c), (None, c), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, a), (1, b), (None, c), (None, d)]))
+
+
 @pytest.mark.parametrize("dense", [2, 20, 1000])
 def test_crowded_signatures_lose_no_link(spark, dense):
     rng = np.random.default_rng(2)

@@ -20,10 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm.components import connected_components
+from tideway.llm.samples import spare_name
 from tideway.llm.storage import saved
 from tideway.sources.tables import table
 
@@ -54,14 +55,14 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fp`` of whole texts."""
+def fingerprints(docs: DataFrame, shingle: int, *more: Column) -> DataFrame:
+    """``doc_id, fp`` of whole texts, and ``more`` columns."""
 
     @F.pandas_udf("long")
     def fp(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fp(F.col("text").cast("string")).alias("fp"))
+    return docs.select("doc_id", fp(F.col("text").cast("string")).alias("fp"), *more)
 
 
 def _halves(rows: DataFrame, width: int) -> DataFrame:
@@ -156,6 +157,14 @@ def near_fingerprints(fps: DataFrame, dense: int = DENSE) -> DataFrame:
     return found
 
 
+def _groups(own: DataFrame, order: Column) -> DataFrame:
+    """``fp, least, root``: each fingerprint with its smallest ``order`` and one fingerprint that names its group."""
+    fps = saved(own.groupBy("fp").agg(F.min(order).alias("least")), "distinct")
+    roots = saved(connected_components(near_fingerprints(fps)), "roots")
+    linked = fps.join(roots, fps["fp"] == roots["node"], "left")
+    return linked.select("fp", "least", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id, fp, component_id`` of all documents.
 
@@ -165,18 +174,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     are linked like any other. ``docs`` has ``doc_id`` and ``text``.
     """
     own = saved(fingerprints(docs, shingle), "fingerprints")
-    fps = saved(own.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct")
-    roots = saved(connected_components(near_fingerprints(fps)), "roots")
-    grouped = fps.join(roots, fps["fp"] == roots["node"], "left").withColumn("root", F.coalesce("root", "fp"))
+    grouped = _groups(own, F.col("doc_id"))
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     of = grouped.join(least, "root").select("fp", "component_id")
     return own.join(of, "fp").select("doc_id", "fp", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near-duplicates, unchanged."""
-    first = near_duplicates(docs, shingle).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near-duplicates, unchanged: the one with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id`` are documents of their own. One without a
+    ``doc_id`` stays if no other in its group has any.
+    """
+    key = spare_name(docs, "key")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # Rows with the same key are copies in both id and text.
+    of_row = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"), text))
+    own = saved(fingerprints(docs, shingle, of_row.alias("key")), "fingerprints")
+    grouped = _groups(own, F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))
+    first = grouped.groupBy("root").agg(F.min("least").alias("first")).select(F.col("first.key").alias(key))
+    return docs.withColumn(key, of_row).join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
