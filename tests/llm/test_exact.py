@@ -103,6 +103,19 @@ def test_token_files_hold_the_ids_of_all_documents(spark, odd_docs, no_docs):
     assert os.path.basename(empty) and token_files.read_index(spark, empty).count() == 0
 
 
+def test_token_file_manifest_lists_rows_with_missing_and_repeated_ids(spark):
+    from tideway.session import fresh_folder
+
+    file = tokenizer_file("word_bpe_49k.json")
+    docs = [(None, "a b"), (None, "c"), (7, "a b"), (7, "a b"), (7, "d e f"), (8, None)]
+    token_files.write_token_files(spark.createDataFrame(docs, "doc_id long, text string"), path := fresh_folder(spark, "tokens"), file, 2)
+    rows = sorted(token_files.read_manifest(spark, path).collect(), key=lambda r: r["start"])
+    assert [r["start"] for r in rows] == [0, *np.cumsum([r["n_tokens"] for r in rows])[:-1]]
+    whole = [(doc, encoder(file).ids(text) + (2).to_bytes(4, "little")) for doc, text in docs]
+    expected = [(str(doc), len(ids) // 4, zlib.crc32(ids)) for doc, ids in whole]
+    assert sorted((str(r["doc_id"]), r["n_tokens"], r["ids_crc32"]) for r in rows) == sorted(expected)
+
+
 def grouped(prints: dict[int, int]) -> dict[int, int]:
     """The smallest reachable id of each fingerprint, by comparing all pairs."""
     of = {k: k for k in prints}

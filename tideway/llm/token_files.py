@@ -1,6 +1,7 @@
 """Token files: Parquet lists of ids in document order, read back in part or whole.
 
-A file holds documents in ascending ``doc_id`` order, one row each. Ids are
+A file holds documents in ascending ``doc_id`` order, one row each, numbered by
+``row``: a ``doc_id`` may be missing or stand for several documents. Ids are
 dictionary-encoded while a dictionary pays, and delta-encoded beyond that. Row
 groups and pages are small, and their page indexes let a reader fetch some
 documents, or only the lengths, without touching the rest.
@@ -21,7 +22,7 @@ from tideway.llm.tokens import encoder, tokenizer_file
 from tideway.session import fresh_folder
 from tideway.sources.tables import table
 
-ROW = "doc_id long, file int, n_tokens long, ids array<int>"
+ROW = "doc_id long, file int, row long, n_tokens long, ids array<int>"
 #: Parquet's own settings for the files.
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -34,11 +35,11 @@ LAYOUT = {
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id, file, n_tokens, ids`` of whole texts, each ended with ``end_id``; NULL is empty."""
+    """``doc_id, file, row, n_tokens, ids`` of whole texts, each ended with ``end_id``; NULL is empty."""
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer).ids
+        ids_of, row = encoder(tokenizer).ids, 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -48,9 +49,16 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 lists = pa.ListArray.from_arrays(pa.array(starts), values)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("file"), pa.array(lengths), lists],
-                    names=["doc_id", "file", "n_tokens", "ids"],
+                    [
+                        part.column("doc_id"),
+                        part.column("file"),
+                        pa.array(np.arange(row, row + part.num_rows)),
+                        pa.array(lengths),
+                        lists,
+                    ],
+                    names=["doc_id", "file", "row", "n_tokens", "ids"],
                 )
+                row += part.num_rows
 
     return docs.select("doc_id", "file", "text").mapInArrow(encode, ROW)
 
@@ -70,20 +78,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     encoded(ordered, tokenizer, end_id).write.options(**LAYOUT).parquet(path)
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, n_tokens`` from the files, without reading any ids.
+def _with_start(rows: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Add ``start``, the number of ids in all rows before, to ``rows`` with ``file, row, n_tokens``.
 
-    ``start`` counts the ids of all documents before. Sums run within each file
+    ``lengths`` has ``file`` and ``n_tokens`` of the same rows. Sums run within each file
     and then over one row for each file, so no task holds all documents.
     """
-    rows = spark.read.schema(ROW).parquet(path).select("doc_id", "file", "n_tokens")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("_sum"))
+    files = lengths.groupBy("file").agg(F.sum("n_tokens").alias("_sum"))
     files = files.select("file", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_before") + F.coalesce(F.col("_inside"), F.lit(0))
     summed = rows.withColumn("_inside", F.sum("n_tokens").over(inside))
-    return summed.join(files, "file").select("doc_id", start.alias("start"), "n_tokens")
+    return summed.join(files, "file").withColumn("start", start)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, n_tokens`` from the files, without reading any ids.
+
+    ``start`` counts the ids of all documents before.
+    """
+    rows = spark.read.schema(ROW).parquet(path).select("doc_id", "file", "row", "n_tokens")
+    return _with_start(rows, rows).select("doc_id", "start", "n_tokens")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +108,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
-    """``doc_id, ids_crc32``: the CRC-32 of each list as little-endian unsigned 32-bit integers."""
+    """Put ``ids_crc32`` in the place of ``ids``: the CRC-32 of each list as little-endian unsigned 32-bit integers."""
+    others = [name for name in tokens.columns if name != "ids"]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,10 +118,16 @@ def checksums(tokens: DataFrame) -> DataFrame:
             ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)) * 4
             crcs = [zlib.crc32(data[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(crcs, pa.int64())], names=["doc_id", "ids_crc32"]
+                [*(batch.column(name) for name in others), pa.array(crcs, pa.int64())], names=[*others, "ids_crc32"]
             )
 
-    return tokens.mapInArrow(sums, "doc_id long, ids_crc32 long")
+    return tokens.mapInArrow(sums, tokens.select(*others, F.lit(0).cast("long").alias("ids_crc32")).schema)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of every document in the files."""
+    rows = spark.read.schema(ROW).parquet(path)
+    return _with_start(checksums(rows), rows).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def token_file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,4 +137,4 @@ def token_file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     path = fresh_folder(spark, "token-files")
     write_token_files(table(spark, sf_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return read_index(spark, path).join(checksums(read_tokens(spark, path)), "doc_id")
+    return read_manifest(spark, path)
