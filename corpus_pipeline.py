@@ -15,7 +15,7 @@ from tideway.sources.tables import table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus names."""
+    """Keep documents with letters; any of them has a nearest language among those that the corpus names."""
     return langid.in_known_language(docs)
 
 

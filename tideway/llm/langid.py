@@ -125,7 +125,10 @@ def language(known: dict[str, np.ndarray]) -> Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents in one of the languages that ``lang`` names, unchanged. Those without letters go."""
+    """The documents with letters, unchanged.
+
+    Text in a language that ``lang`` doesn't name counts as the nearest one that it names, and stays.
+    """
     guess = spare_name(docs, "guess")
     found = docs.withColumn(guess, language(profiles(docs)))
     return found.where(F.col(guess)["lang_pred"] != UNKNOWN).drop(guess)
