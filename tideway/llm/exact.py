@@ -59,10 +59,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         ),
         "hashed",
     )
+    whole_read = rows.where(F.col(whole).isNotNull())
     last = F.max(F.struct(F.col("doc_id").alias("id"), F.col(row).alias("at"))).alias("last")
-    groups = rows.where(F.col(whole).isNotNull()).groupBy(whole).agg(last, F.count("*").alias("n"))
-    compared = rows.join(groups, whole).select(
-        *own, F.col("last.id").alias("keep_id"), F.col("n").alias("group_size"), (F.col(row) == F.col("last.at")).alias("kept")
+    # Written first, so that the join below can split a text that very many rows share.
+    groups = saved(whole_read.groupBy(whole).agg(last, F.count("*").alias("n")).where("n > 1"), "groups")
+    compared = whole_read.join(groups, whole, "left").select(
+        *own,
+        F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("last.id")).alias("keep_id"),
+        F.coalesce("n", F.lit(1).cast("long")).alias("group_size"),
+        F.coalesce(F.col(row) == F.col("last.at"), F.lit(True)).alias("kept"),
     )
     alone = rows.where(F.col(whole).isNull()).select(
         *own, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
