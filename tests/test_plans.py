@@ -15,7 +15,7 @@ from tideway.operators import records as R
 from tideway.plans import inputs as I
 from tideway.plans import reports
 from tideway.sources.topics import RECORD_KEY
-from tideway.streaming.landing import decoded_stream, landed_text, landed_write_options, read_landed
+from tideway.streaming.landing import decoded_stream, landed_lines, read_landed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -46,7 +46,7 @@ def test_hour_filter_prunes_landed_folders(spark, sf, tmp_path):
     records = I.live(I.forward(spark, sf, "METER_READ")).select(*RECORD_KEY, "timestamp", "value")
     landing = str(tmp_path / f"landing-{uuid.uuid4().hex[:8]}")
     rows = decoded_stream(records, cols).drop(*RECORD_KEY)
-    landed_text(rows).write.options(**landed_write_options()).partitionBy("partition_key").csv(landing)
+    landed_lines(rows).write.partitionBy("partition_key").text(landing)
     hour = rows.select("partition_key").first().partition_key
     picked = read_landed(spark, landing, cols).where(F.col("partition_key") == hour)
     plan = plan_text(picked)

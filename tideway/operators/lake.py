@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.functions.fields import NULL_MARKER
 from tideway.sources.catalog import CatalogColumn
-from tideway.streaming.landing import landed_read_options, landed_schema, read_landed
+from tideway.streaming.landing import LANDED_TS_FORMAT, landed_schema, read_landed
 
 
 def to_day_hour(landed: DataFrame) -> DataFrame:
@@ -45,11 +46,15 @@ def read_compacted(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def landed_table(spark: SparkSession, name: str, landing_dir: str, cols: list[CatalogColumn], sep: str = ",") -> str:
-    """Create or replace an external SQL table over a landing folder."""
+    """Create or replace an external SQL table over a landing folder.
+
+    The table reads an empty text as NULL; :func:`~tideway.streaming.landing.read_landed` tells them apart.
+    """
     schema = landed_schema(cols)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in landed_read_options(sep).items() if k != "multiLine")
-    opts = opts.replace("\\", "\\\\")
+    options = {"sep": sep, "quote": '"', "escape": '"', "nullValue": NULL_MARKER, "multiLine": "true", "timestampFormat": LANDED_TS_FORMAT,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items()).replace("\\", "\\\\")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({ddl}) USING csv OPTIONS ({opts}) PARTITIONED BY (partition_key) "

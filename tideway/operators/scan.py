@@ -58,3 +58,18 @@ def running_max_before(records: DataFrame, value: str, out: str, block: int = DE
     carry = summary.select(*part, "_block", F.max("_block_max").over(earlier).alias("_carry"))
     joined = rows.join(carry, [*part, "_block"], "left")
     return joined.withColumn(out, F.greatest("_in_block", "_carry")).drop("_block", "_in_block", "_carry")
+
+
+def renumbered(records: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Replace ``offset`` by numbers from 0, without gaps and in the same order, within each ``(topic, partition)``.
+
+    ``records`` has distinct ``(topic, partition, offset)`` rows.
+    """
+    part = ["topic", "partition"]
+    rows = _with_block(records, block)
+    earlier = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*part, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select(*part, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy(*part, "_block").orderBy("offset")
+    numbered = rows.withColumn("offset", F.row_number().over(inside) - 1).join(starts, [*part, "_block"])
+    return numbered.withColumn("offset", F.col("_start") + F.col("offset")).select(records.columns)

@@ -3,18 +3,22 @@
 Two forms are supported:
 
 * a **file table** ``(file_id, stream_name, file_name, modified_at,
-  size_bytes, body)`` holding captured files, exploded into lines here;
-* a **live directory**, streamed with Spark's CSV source
-  (:func:`csv_drop_source`): only files with the configured suffix are
-  read, every column as a string, and consumed files can be removed.
+  size_bytes, body)`` of captured files, read whole or streamed
+  (:func:`captured_files`);
+* a **live directory** of the files themselves, streamed
+  (:func:`drop_directory_files`).
+
+Both give whole files, which :func:`file_lines` cuts into lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tideway.sources.catalog import CatalogColumn, row_schema
+from tideway.sources.catalog import CatalogColumn
 
 
 def has_suffix(name: Column, extension: Column | str) -> Column:
@@ -55,56 +59,36 @@ def header_line(cols: list[CatalogColumn], sep: str) -> str:
     return sep.join(c.name.upper() for c in cols)
 
 
-def csv_drop_source(spark: SparkSession, directory: str, cols: list[CatalogColumn], sep: str, extension: str,
-                    clean: bool = False, archive_dir: str | None = None, quoted: bool = True,
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Stream a drop directory: files ending in ``'.' + extension``, all columns as strings.
-
-    Spaces are kept, empty fields stay empty strings and ``\\N`` is NULL.
-    With ``clean`` consumed files are deleted (or moved to ``archive_dir``);
-    removal lags one batch behind the read.
-    """
-    schema = row_schema([CatalogColumn(c.position, c.name, "VARCHAR") for c in cols])
-    reader = (
-        spark.readStream.schema(schema)
-        .option("sep", sep)
-        .option("header", "false")
-        .option("pathGlobFilter", f"*.{extension}")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "\\N")
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
-    )
-    if not quoted:
-        reader = reader.option("quote", "")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if clean:
-        if archive_dir:
-            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-        else:
-            reader = reader.option("cleanSource", "delete")
-    return reader.csv(directory)
-
-
 def drop_directory_files(spark: SparkSession, directory: str, extension: str, clean: bool = False,
-                         archive_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a live drop directory as whole files: ``file_name, body``.
+                         archive_dir: str | None = None) -> DataFrame:
+    """Stream a live drop directory as whole files: ``file_name, modified_at, body``.
 
     Only names ending in ``'.' + extension`` are read (case counts). Each file
     becomes one row, so :func:`file_lines` applies the same line rules as
     for captured files (CR before LF dropped, final empty line and header
     skipped, line numbers kept). With ``clean`` consumed files are deleted
-    or archived.
+    or archived; removal lags one batch behind the read.
     """
-    reader = spark.readStream.option("pathGlobFilter", f"*.{extension}")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if clean:
-        if archive_dir:
-            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-        else:
-            reader = reader.option("cleanSource", "delete")
+    reader = _cleaning(spark.readStream.option("pathGlobFilter", f"*.{extension}"), clean, archive_dir)
     files = reader.text(directory, wholetext=True)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def captured_files(spark: SparkSession, directory: str, schema: StructType, stream: str, extension: str, clean: bool = False,
+                   archive_dir: str | None = None) -> DataFrame:
+    """Stream the files of one stream from a directory of captured files.
+
+    Captures are Parquet files of ``schema``: a row for each dropped file, with
+    its name, modification time and body. ``clean`` works as for a live directory.
+    """
+    reader = _cleaning(spark.readStream.schema(schema), clean, archive_dir)
+    return reader.parquet(directory).where((F.col("stream_name") == stream) & has_suffix(F.col("file_name"), extension))
+
+
+def _cleaning(reader: DataStreamReader, clean: bool, archive_dir: str | None) -> DataStreamReader:
+    if clean and archive_dir:
+        return reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    return reader.option("cleanSource", "delete") if clean else reader

@@ -18,9 +18,14 @@ Three ways to reach topic records are offered:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 ENVELOPE = T.StructType(
     [
@@ -83,32 +88,53 @@ def payload_text(df: DataFrame) -> Column:
     return F.col("value").cast("string")
 
 
+def with_offsets(messages: DataFrame) -> DataFrame:
+    """Give streamed messages the next offsets of their topic and partition, without gaps, as a broker does.
+
+    ``messages`` has the envelope's columns but for ``offset``. The next offset of
+    each partition is streaming state, so a replayed batch gets the same range again.
+    """
+
+    def number(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        at = state.get[0] if state.exists else 0
+        for part in parts:
+            yield part.assign(offset=range(at, at + len(part)))[ENVELOPE.names]
+            at += len(part)
+        state.update((at,))
+
+    named = messages.select([F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields if f.name != "offset"])
+    return named.groupBy("topic", "partition").applyInPandasWithState(number, ENVELOPE, "next long", "append", GroupStateTimeout.NoTimeout)
+
+
 class FileTopic:
-    """Topics kept as Parquet envelope files under ``root/<topic>/``.
+    """Topics kept as Parquet envelope files under ``root/name=<topic>/``.
 
-    Publishing appends files (at least once: a rerun may repeat records);
-    subscribing streams the files in arrival order, ``files_per_batch``
-    files per micro-batch. Offsets are whatever the writer put in.
+    A topic is written either by batch jobs (:meth:`publish`, at least once: a
+    rerun may repeat records) or by one streaming query (:meth:`start_publishing`,
+    exactly once). Subscribers take all files that are there in one micro-batch.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def path(self, topic: str) -> str:
-        return f"{self.root}/{topic}"
+        return f"{self.root}/name={topic}"
+
+    def publish(self, records: DataFrame, topic: str | None = None) -> None:
+        """Append envelope rows (columns as in :data:`ENVELOPE`) to ``topic``, or each to its own."""
+        rows = records if topic is None else records.withColumn("topic", F.lit(topic))
+        rows = rows.select([F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
+        rows.withColumn("name", F.col("topic")).write.mode("append").partitionBy("name").parquet(self.root)
 
-    def publish(self, records: DataFrame, topic: str) -> None:
-        """Append envelope rows (columns as in :data:`ENVELOPE`) to ``topic``."""
-        rows = records.withColumn("topic", F.lit(topic))
-        rows.select([F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields]).write.mode("append").parquet(
-            self.path(topic)
-        )
+    def start_publishing(self, messages: DataFrame, topic: str, checkpoint: str, trigger: dict | None = None,
+                         name: str | None = None) -> StreamingQuery:
+        """Publish streamed messages to ``topic`` with offsets of its own; a restart repeats none."""
+        out = with_offsets(messages.withColumn("topic", F.lit(topic)))
+        writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).queryName(name or f"publish_{topic}")
+        return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(self.path(topic))
 
-    def subscribe(self, spark: SparkSession, topic: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(ENVELOPE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(topic))
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        return spark.readStream.schema(ENVELOPE).parquet(self.path(topic))
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return spark.read.schema(ENVELOPE).parquet(self.path(topic))
@@ -134,7 +160,3 @@ def kafka_subscribe_options(servers: str, topic: str, fail_on_data_loss: bool =
 
 def kafka_subscribe(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataFrame:
     return spark.readStream.format("kafka").options(**kafka_subscribe_options(servers, topic, **kwargs)).load()
-
-
-def kafka_sink_options(servers: str, topic: str, checkpoint: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}

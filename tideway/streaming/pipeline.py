@@ -13,10 +13,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideway.operators.records import merge_streams
+from tideway.operators.scan import renumbered
 from tideway.sources.catalog import CatalogColumn, StreamDefinitionError, StreamSpec
-from tideway.streaming.landing import decoded_stream, start_landing
+from tideway.sources.topics import FileTopic
+from tideway.streaming.landing import decoded_stream, read_landed, start_landing
 from tideway.streaming.pulse import pulse_counts, start_pulses
 
 
@@ -38,7 +42,7 @@ def stream_paths(spec: StreamSpec, root: str, generation: str | None = None) ->
         landing_dir=f"{root}/{spec.landing_dir}/{gen}",
         landing_checkpoint=f"{root}/{spec.checkpoint_dir}/{gen}",
         pulse_checkpoint=f"{root}/{spec.return_checkpoint_dir}/{gen}",
-        return_dir=f"{root}/topics/{topic}_RETURN",
+        return_dir=FileTopic(f"{root}/topics").path(f"{topic}_RETURN"),
         topic=topic,
     )
     if paths.landing_checkpoint == paths.pulse_checkpoint:
@@ -54,30 +58,31 @@ class RunningStream:
     def queries(self) -> list[StreamingQuery]:
         return [self.landing, self.pulses]
 
-    def check(self) -> None:
-        """Raise the first failure of either query."""
-        for q in self.queries():
-            err = q.exception()
-            if err is not None:
-                self.stop()
-                raise RuntimeError(f"query {q.name} failed: {err}") from None
-
     def await_termination(self) -> None:
         """Wait until both queries end; stop everything as soon as one fails."""
-        while any(q.isActive for q in self.queries()):
-            self.check()
-            for q in self.queries():
-                try:
-                    q.awaitTermination(1)
-                except Exception as err:
-                    self.stop()
-                    raise RuntimeError(f"query {q.name} failed: {err}") from err
-        self.check()
+        await_all(self.queries())
 
     def stop(self) -> None:
-        for q in self.queries():
-            if q.isActive:
-                q.stop()
+        stop_all(self.queries())
+
+
+def stop_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        if q.isActive:
+            q.stop()
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries end; when one fails, stop the others and raise its failure."""
+    waiting = list(queries)
+    while waiting:
+        for q in list(waiting):
+            try:
+                if q.awaitTermination(1):
+                    waiting.remove(q)
+            except Exception as err:
+                stop_all(queries)
+                raise RuntimeError(f"query {q.name} failed: {err}") from err
 
 
 def start_stream(spark: SparkSession, spec: StreamSpec, cols: list[CatalogColumn],
@@ -104,3 +109,29 @@ def start_stream(spark: SparkSession, spec: StreamSpec, cols: list[CatalogColumn
         landing.stop()
         raise
     return RunningStream(landing, pulses), paths
+
+
+def daily_generations(records: DataFrame, stream: str) -> DataFrame:
+    """Records readdressed to the topic generation of their record day, with new offsets in the old order."""
+    topic = F.concat(F.lit(f"{stream}_"), F.date_format("timestamp", "yyyyMMdd"), F.lit("000000"))
+    return renumbered(records.withColumn("topic", topic))
+
+
+def land_generations(spark: SparkSession, spec: StreamSpec, cols: list[CatalogColumn], subscribe: Callable[[str], DataFrame],
+                     root: str, generations: list[str], trigger: dict | None = None) -> None:
+    """Land each topic generation from its earliest offset, with a folder and a checkpoint of its own."""
+    started = []
+    for generation in generations:
+        paths = stream_paths(spec, root, generation)
+        decoded = decoded_stream(subscribe(paths.topic), cols)
+        started.append(start_landing(decoded, paths.landing_dir, paths.landing_checkpoint, spec.output_sep, f"land_{paths.topic}", trigger))
+    await_all(started)
+
+
+def read_generations(spark: SparkSession, spec: StreamSpec, cols: list[CatalogColumn], root: str, generations: list[str]) -> DataFrame:
+    """The landings of several generations as one dataset, each row with its ``topic``."""
+    landed = []
+    for generation in generations:
+        paths = stream_paths(spec, root, generation)
+        landed.append(read_landed(spark, paths.landing_dir, cols, spec.output_sep).select(F.lit(paths.topic).alias("topic"), "*"))
+    return merge_streams(*landed)

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideway.functions.pulses import count_pulse_value
-from tideway.functions.times import hour_key
+from tideway.functions.times import HOUR_KEY_FORMAT, hour_key
 from tideway.operators.records import decode_typed
 from tideway.sources.catalog import CatalogColumn
 
 PULSE_DELAY = "20 seconds"
 PULSE_TRIGGER = "20 seconds"
+#: Offsets for each clock of a return topic: more than there are hours in a century.
+HOURS = 1 << 20
 
 
 def pulse_counts(envelopes: DataFrame, cols: list[CatalogColumn] | None, stream: str,
@@ -54,10 +56,19 @@ def pulse_counts(envelopes: DataFrame, cols: list[CatalogColumn] | None, stream:
 
 def start_pulses(pulses: DataFrame, sink_dir: str, checkpoint: str, topic: str, name: str | None = None,
                  trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
-    """Publish pulses to a file topic folder (``topic, key, value`` as bytes
-    plus the readable columns) on a processing-time trigger."""
+    """Publish pulses to a file topic folder on a processing-time trigger: the
+    whole envelope, then the readable columns.
+
+    A return topic has one partition. A pulse's offset follows from its clock and
+    hour, so offsets rise, and a replayed batch gives a pulse the same one again.
+    """
+    hour = F.unix_timestamp("partition_key", HOUR_KEY_FORMAT) / 3600
     out = pulses.select(
         F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        (F.unix_millis("sps_ts") * HOURS + hour.cast("long") % HOURS).alias("offset"),
+        F.col("sps_ts").alias("timestamp"),
+        F.lit(1).alias("timestamp_type"),
         F.encode("key", "UTF-8").alias("key"),
         F.encode("value", "UTF-8").alias("value"),
         "sps_ts",
@@ -106,12 +117,12 @@ def window_counts(envelopes: DataFrame, width: str = PULSE_DELAY, delay: str = P
     In append mode each window is emitted once, after the watermark passes
     its end, and its state is dropped; rows arriving later for a closed
     window are dropped (Spark reports them in ``numRowsDroppedByWatermark``).
+    Tombstones are not counted but move the watermark.
     """
-    live = envelopes.where(F.col("value").isNotNull())
-    counts = live.withWatermark("timestamp", delay).groupBy(F.window("timestamp", width).alias("w")).agg(
-        F.count(F.lit(1)).alias("count")
+    counts = envelopes.withWatermark("timestamp", delay).groupBy(F.window("timestamp", width).alias("w")).agg(
+        F.count("value").alias("count")
     )
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+    return counts.where("count > 0").select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
 
 
 def start_parquet_sink(df: DataFrame, sink_dir: str, checkpoint: str, output_mode: str = "append",
