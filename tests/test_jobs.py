@@ -102,7 +102,7 @@ def test_index_documents_small_case(spark):
     df = spark.createDataFrame(rows, "event_id int, version int, body string, offset int").select(
         "event_id", F.col("version").cast("timestamp").alias("timestamp"), F.lit(0).alias("partition"), "offset",
         F.col("body").alias("actor1_name"))
-    winners, rejects = index.documents_and_rejects(df, ["event_id", "actor1_name"])
+    winners, rejects = index.documents_and_rejects(index.indexed_columns(df, ["event_id", "actor1_name"], fields=("actor1_name",)))
     assert [r.offset for r in winners.collect()] == [2]
     assert [r.event_id for r in rejects.collect()] == [2]
     post = index.postings(winners, exact=(), text=("actor1_name",))

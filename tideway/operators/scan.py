@@ -10,7 +10,7 @@ over the per-block summaries, which are ``block`` times fewer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 20
@@ -73,3 +73,65 @@ def renumbered(records: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     inside = Window.partitionBy(*part, "_block").orderBy("offset")
     numbered = rows.withColumn("offset", F.row_number().over(inside) - 1).join(starts, [*part, "_block"])
     return numbered.withColumn("offset", F.col("_start") + F.col("offset")).select(records.columns)
+
+
+def running_sum(records: DataFrame, value: str, out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and with each record, in offset order of its ``(topic, partition)``."""
+    part = ["topic", "partition"]
+    rows = _with_block(records, block)
+    inside = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*part, "_block").agg(F.sum(value).alias("_sum"))
+    carry = sums.select(*part, "_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"))
+    joined = rows.withColumn("_in_block", F.sum(value).over(inside)).join(carry, [*part, "_block"])
+    return joined.withColumn(out, F.col("_carry") + F.col("_in_block")).drop("_block", "_carry", "_in_block")
+
+
+def retention_waits(records: DataFrame, block: int = DEFAULT_BLOCK, span: int = 1 << 28) -> DataFrame:
+    """For each record that retention deletes, ``waited``: how long it was there.
+
+    ``records`` has ``topic, partition, offset, clock, size, most``, with a clock that
+    never goes back. A record is deleted when the sizes from it on exceed ``most``.
+    In terms of all bytes written to the partition so far, that is when these pass
+    the record's own start plus ``most``. So records and such marks are put in order
+    of bytes, in stretches of ``span`` bytes, and each mark takes the next record of
+    its stretch or the first of a later one.
+    """
+    part = ["topic", "partition"]
+    summed = running_sum(records, "size", "_end", block)
+    arrivals = summed.select(*part, F.col("_end").alias("at"), F.lit(False).alias("mark"), "clock")
+    marks = summed.where("most IS NOT NULL").select(*part, (F.col("_end") - F.col("size") + F.col("most")).alias("at"), F.lit(True).alias("mark"), "clock")
+    points = arrivals.unionByName(marks).withColumn("_stretch", F.floor(F.col("at") / F.lit(span)))
+    # At equal bytes the record comes first: it doesn't pass the mark.
+    after = Window.partitionBy(*part, "_stretch").orderBy("at", "mark").rowsBetween(1, Window.unboundedFollowing)
+    arrived = F.when(~F.col("mark"), F.col("clock"))
+    later = Window.partitionBy(*part).orderBy("_stretch").rowsBetween(1, Window.unboundedFollowing)
+    firsts = points.groupBy(*part, "_stretch").agg(F.min(arrived).alias("_first"))
+    carry = firsts.select(*part, "_stretch", F.min("_first").over(later).alias("_later"))
+    found = points.withColumn("_next", F.min(arrived).over(after)).where("mark").join(carry, [*part, "_stretch"])
+    waited = F.coalesce("_next", "_later") - F.col("clock")
+    return found.select(*part, waited.alias("waited")).where("waited IS NOT NULL")
+
+
+def longest_gaps(events: DataFrame, group: list[str], span: int) -> DataFrame:
+    """Each group's events, last time and longest time between two events: ``events, last, gap, gap_start``.
+
+    ``events`` has whole-number times ``at``. Times are cut into stretches of
+    ``span``, so that many tasks share a group with very many events: gaps inside a
+    stretch and gaps between stretches are found apart. Of equal gaps the earliest counts.
+    """
+    rows = events.withColumn("_stretch", F.floor(F.col("at") / F.lit(span)))
+    inside = Window.partitionBy(*group, "_stretch").orderBy("at")
+    within = rows.withColumn("_before", F.lag("at").over(inside)).groupBy(*group, "_stretch").agg(
+        F.count("*").alias("events"), F.min("at").alias("first"), F.max("at").alias("last"), _longest("at"))
+    across = within.withColumn("_before", F.lag("last").over(Window.partitionBy(*group).orderBy("_stretch")))
+    best = across.groupBy(*group).agg(
+        F.sum("events").alias("events"), F.max("last").alias("last"), F.max("_gap").alias("_inside"), _longest("first").alias("_between"))
+    gap = F.greatest("_inside", "_between")
+    return best.select(*group, "events", "last", gap["gap"].alias("gap"), (-gap["start"]).alias("gap_start"))
+
+
+def _longest(at: str) -> Column:
+    """The longest time since ``_before``, with its start negated so that the earliest is greatest."""
+    gap = F.struct((F.col(at) - F.col("_before")).alias("gap"), (-F.col("_before")).alias("start"))
+    return F.max(F.when(F.col("_before").isNotNull(), gap)).alias("_gap")

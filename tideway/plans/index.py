@@ -12,49 +12,58 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideway.functions.text import analyze
 from tideway.plans import inputs as I
 from tideway.plans.reports import decoded
-from tideway.sources.topics import RECORD_KEY, distinct_records
+from tideway.sources.tables import table_so_far
+from tideway.sources.topics import distinct_records
 
 EXACT_FIELDS = ("source_code", "actor1_country", "event_code")
 TEXT_FIELDS = ("actor1_name", "geo_name")
 
 
-def documents_and_rejects(rows: DataFrame, columns: list[str], id_col: str = "event_id") -> tuple[DataFrame, DataFrame]:
-    """Split decoded rows into winning documents and rejected records.
+ORDER = ("timestamp", "partition", "offset")
 
-    A record is rejected when any of ``columns`` is NULL. Among accepted
-    records of one id the greatest ``(timestamp, partition, offset)`` wins;
-    the winner's whole row travels through a partial ``max_by`` aggregate,
-    so a hot id costs one row per map task, not a join or a gathered group.
+
+def indexed_columns(rows: DataFrame, columns: list[str], id_col: str = "event_id",
+                    fields: tuple[str, ...] = EXACT_FIELDS + TEXT_FIELDS) -> DataFrame:
+    """Decoded rows cut down to what the index needs: id, order, indexed fields and ``missing``.
+
+    ``missing`` is the first of ``columns`` that is NULL, or NULL itself for a
+    complete record. The other columns aren't carried any further.
     """
-    complete = F.lit(True)
-    for c in columns:
-        complete = complete & F.col(c).isNotNull()
-    flagged = rows.withColumn("_complete", complete)
-    order = F.struct("timestamp", "partition", "offset")
+    missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+    return rows.select(id_col, *ORDER, *fields, missing.alias("missing"))
+
+
+def documents_and_rejects(rows: DataFrame, id_col: str = "event_id") -> tuple[DataFrame, DataFrame]:
+    """Split rows of :func:`indexed_columns` into winning documents and rejected records.
+
+    A record with a missing column is rejected. Among accepted records of one id
+    the greatest ``(timestamp, partition, offset)`` wins; the winner travels
+    through a partial ``max_by`` aggregate, so a hot id costs one row per map
+    task, not a join or a gathered group.
+    """
+    kept = [c for c in rows.columns if c not in (id_col, "missing")]
     winners = (
-        flagged.where("_complete")
+        rows.where("missing IS NULL")
         .groupBy(id_col)
-        .agg(F.max_by(F.struct(*[c for c in rows.columns if c != id_col]), order).alias("w"))
+        .agg(F.max_by(F.struct(*kept), F.struct(*ORDER)).alias("w"))
         .select(id_col, "w.*")
     )
-    rejects = flagged.where(~F.col("_complete")).drop("_complete")
-    return winners, rejects
+    return winners, rows.where("missing IS NOT NULL")
 
 
-def _geo_documents(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _geo_documents(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     cols = [c.name for c in I.columns(spark, tables_dir, "GEO_EVENT")]
-    rows = distinct_records(decoded(spark, tables_dir, "GEO_EVENT").drop("value", "gen_ts", "_bad"))
-    winners, rejects = documents_and_rejects(rows, cols)
-    return winners, rejects, cols
+    return documents_and_rejects(distinct_records(indexed_columns(decoded(spark, tables_dir, "GEO_EVENT"), cols)))
 
 
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per winning document and one per rejected record."""
-    winners, rejects, _ = _geo_documents(spark, tables_dir)
+    winners, rejects = _geo_documents(spark, tables_dir)
     keep = ["event_id", "partition", "offset", "timestamp"]
     return winners.select(*keep, F.lit(False).alias("rejected")).unionByName(
         rejects.select(*keep, F.lit(True).alias("rejected"))
@@ -62,19 +71,19 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def postings(documents: DataFrame, id_col: str = "event_id", exact: tuple[str, ...] = EXACT_FIELDS,
-             text: tuple[str, ...] = TEXT_FIELDS) -> DataFrame:
+             text: tuple[str, ...] = TEXT_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(field, term, id, tf)``: exact fields give their value as one term;
     text fields give analyzed terms counted per document."""
     entries = [F.struct(F.lit(f).alias("field"), F.array(F.col(f)).alias("terms")) for f in exact]
     entries += [F.struct(F.lit(f).alias("field"), analyze(F.col(f)).alias("terms")) for f in text]
-    per_field = documents.select(F.col(id_col).alias("id"), F.explode(F.array(*entries)).alias("e"))
-    terms = per_field.select("id", "e.field", F.explode("e.terms").alias("term"))
-    return terms.groupBy("field", "term", "id").agg(F.count(F.lit(1)).alias("tf"))
+    per_field = documents.select(*keep, F.col(id_col).alias("id"), F.explode(F.array(*entries)).alias("e"))
+    terms = per_field.select(*keep, "id", "e.field", F.explode("e.terms").alias("term"))
+    return terms.groupBy(*keep, "field", "term", "id").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings over the winning documents of the event stream."""
-    winners, _, _ = _geo_documents(spark, tables_dir)
+    winners, _ = _geo_documents(spark, tables_dir)
     return postings(winners).select("field", "term", "id", "tf")
 
 
@@ -88,58 +97,49 @@ def index_lookup(spark: SparkSession, tables_dir: str, field: str = "source_code
     return lookup(inverted_index(spark, tables_dir), field, value)
 
 
-
 @dataclass(frozen=True)
-class IndexVersion:
-    """Paths of one complete version of the index tables."""
+class TextIndex:
+    """The index as tables that follow a stream: documents, postings and rejected records.
 
-    version: int
-    documents: str
-    postings: str
-    rejects: str
-
-
-def _reject_reason(columns: list[str]):
-    first_null = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    return F.concat(F.lit("missing "), first_null)
-
-
-def refresh_index(spark: SparkSession, batch: DataFrame, columns: list[str], root: str,
-                  current: IndexVersion | None = None) -> IndexVersion:
-    """Fold a batch of decoded records into the index and write a new version.
-
-    ``batch`` holds decoded records with ``timestamp, partition, offset`` and
-    the document columns. Rejected records are appended with the first
-    missing column as reason. A document whose id gets a later record is
-    replaced: its old postings are dropped and the new ones computed; all
-    other postings are carried over unchanged. Readers use the version they
-    resolved, so they never see a half-written index.
+    Documents and postings are dealt into ``buckets`` by their id. A batch
+    rewrites the buckets of its own documents and leaves the files of all others
+    as they are. All state is in the tables, and taking a batch in again changes
+    nothing, so a stopped stream goes on from its checkpoint.
     """
-    version = 1 if current is None else current.version + 1
-    nxt = IndexVersion(version, f"{root}/documents/v={version}", f"{root}/postings/v={version}", f"{root}/rejects")
-    winners, rejects = documents_and_rejects(batch, columns)
-    rejects.select("event_id", "partition", "offset", "timestamp", _reject_reason(columns).alias("reason")).write.mode(
-        "append"
-    ).parquet(nxt.rejects)
-    if current is None:
-        docs = winners
-        changed = winners
-        carried = None
-    else:
-        old_docs = spark.read.parquet(current.documents)
-        docs, _ = documents_and_rejects(old_docs.unionByName(winners), columns)
-        changed = docs.join(old_docs.select("event_id", "partition", "offset"), ["event_id", "partition", "offset"],
-                            "left_anti")
-        carried = spark.read.parquet(current.postings).join(
-            changed.select(F.col("event_id").alias("id")), "id", "left_anti"
-        )
-    docs.write.parquet(nxt.documents)
-    fresh = postings(spark.read.parquet(nxt.documents).join(changed.select("event_id"), "event_id", "left_semi"))
-    out = fresh if carried is None else carried.unionByName(fresh.select(*carried.columns))
-    out.write.parquet(nxt.postings)
-    return nxt
-
-
-def decoded_documents(decoded_rows: DataFrame) -> DataFrame:
-    """Decoded event rows narrowed to what the index keeps."""
-    return decoded_rows.drop("value", "gen_ts", "_bad", "sps_ts", "partition_key", "topic")
+
+    root: str
+    buckets: int = 64
+
+    def _documents(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return table_so_far(spark, f"{self.root}/documents", schema)
+
+    def _replace(self, rows: DataFrame, name: str) -> None:
+        """Write the buckets that ``rows`` has, each whole."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(f"{self.root}/{name}")
+
+    def take_in(self, rows: DataFrame, batch_id: int) -> None:
+        """Fold a batch of :func:`indexed_columns` rows into the index.
+
+        A document whose id gets a later record is replaced, and its old postings
+        disappear. Rejected records are kept with the first missing column.
+        """
+        spark = rows.sparkSession
+        winners, rejects = documents_and_rejects(rows)
+        rejects.select("event_id", *ORDER, "missing").write.mode("overwrite").parquet(f"{self.root}/rejects/batch={batch_id}")
+        new = winners.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int")).persist()
+        try:
+            touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            before = self._documents(spark, new.schema).where(F.col("bucket").isin(touched))
+            every = new.unionByName(before).withColumn("missing", F.lit(None).cast("string"))
+            current, _ = documents_and_rejects(every)
+            self._replace(current.select(new.columns), "documents")
+            changed = self._documents(spark, new.schema).where(F.col("bucket").isin(touched))
+            self._replace(postings(changed, keep=("bucket",)), "postings")
+        finally:
+            new.unpersist()
+
+    def postings(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/postings").select("field", "term", "id", "tf")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideway.functions.pulses import pulse_fields
+from tideway.sources.tables import table_so_far
 from tideway.sources.topics import FileTopic, return_topic, stream_of_topic
 from tideway.streaming.pulse import pulse_counts, start_pulses
 
@@ -48,22 +48,11 @@ def append_new(rows: DataFrame, table_path: str) -> None:
         return
     fresh = rows.where("offset IS NOT NULL").dropDuplicates(["topic", "offset"])
     near = reduce(lambda a, b: a | b, [(F.col("topic") == s.topic) & F.col("offset").between(s.least, s.most) for s in spans])
-    have = _table_if_any(spark, table_path)
-    if have is not None:
-        fresh = fresh.join(have.where(near).select("topic", "offset"), ["topic", "offset"], "left_anti")
+    have = table_so_far(spark, table_path, RETURN_TABLE).where(near).select("topic", "offset")
+    fresh = fresh.join(have, ["topic", "offset"], "left_anti")
     fresh.unionByName(rows.where("offset IS NULL")).write.mode("append").partitionBy("topic").parquet(table_path)
 
 
-def _table_if_any(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The table, or None before anything was written to it."""
-    try:
-        return read_return_table(spark, table_path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def jdbc_append(url: str, table: str, properties: dict[str, str], batch_size: int = 10000,
                 partitions: int = 6) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink inserting ``KEY, VALUE`` rows over JDBC in batches."""
