@@ -72,22 +72,31 @@ def typed_columns(cols: list[CatalogColumn]) -> tuple[list[Column], Column, Colu
     (a non-empty field fails its column type). With malformed quoting every
     column is NULL.
     """
-    quoting_ok = F.col("_well_quoted")
-    values, fails = [], []
-    for c in cols:
-        text = F.when(quoting_ok, field(F.col("_fields"), c.position))
-        value, ok = typed_value(text, c.type_name)
-        values.append(value.cast(c.spark_type).alias(c.name))
-        fails.append(F.when(~ok, F.lit(c.name)))
-    first_fail = F.coalesce(*fails) if fails else F.lit(None).cast("string")
-    reason = (
-        F.when(~quoting_ok, F.lit("quoting"))
-        .when(F.size("_fields") != len(cols), F.lit("field_count"))
-        .when(first_fail.isNotNull(), F.lit("type"))
-    )
+    values = [_typed_field(c)[0].cast(c.spark_type).alias(c.name) for c in cols]
+    first_fail = first_failing(cols)
+    reason = _reason(F.lit(len(cols)), first_fail)
     return values, F.when(reason == "type", first_fail), reason
 
 
+def _typed_field(c: CatalogColumn) -> tuple[Column, Column]:
+    return typed_value(F.when(F.col("_well_quoted"), field(F.col("_fields"), c.position)), c.type_name)
+
+
+def first_failing(cols: list[CatalogColumn]) -> Column:
+    """The name of the first column whose field fails its type, or NULL."""
+    # Any text is a right value of a character column.
+    fails = [F.when(~_typed_field(c)[1], F.lit(c.name)) for c in cols if not c.is_character]
+    return F.coalesce(*fails) if fails else F.lit(None).cast("string")
+
+
+def _reason(width: Column, failing: Column) -> Column:
+    return (
+        F.when(~F.col("_well_quoted"), F.lit("quoting"))
+        .when(F.size("_fields") != width, F.lit("field_count"))
+        .when(failing.isNotNull(), F.lit("type"))
+    )
+
+
 def decode_typed(records: DataFrame, cols: list[CatalogColumn], keep: list[str] | None = None,
                  gen_index: int = GEN_TS_INDEX) -> DataFrame:
     """Decode payloads into catalog-typed columns.
@@ -117,18 +126,19 @@ def decode_failures(records: DataFrame, stream_cols: dict[str, list[CatalogColum
     """
     keep = list(keep or records.columns)
     parsed = with_fields(records).withColumn("stream", stream_of_topic(F.col("topic")))
-    reason_expr = F.lit(None).cast("string")
-    column_expr = F.lit(None).cast("string")
+    width, failing = F.lit(None).cast("int"), F.lit(None).cast("string")
     for stream, cols in stream_cols.items():
-        _, first_fail, reason = typed_columns(cols)
         here = F.col("stream") == stream
-        reason_expr = F.when(here, reason).otherwise(reason_expr)
-        column_expr = F.when(here, first_fail).otherwise(column_expr)
+        width = F.when(here, F.lit(len(cols))).otherwise(width)
+        failing = F.when(here, first_failing(cols)).otherwise(failing)
+    # The failing column is found once per row; reason and name both follow from it.
     checked = evaluated_once(
         parsed.select(*[F.col(k) for k in keep if k != "stream"], "stream", "_line", "_fields", "_well_quoted"),
-        [reason_expr.alias("reason"), column_expr.alias("column_name")],
+        [width.alias("_width"), failing.alias("_failing")],
     )
-    return checked.drop("_well_quoted")
+    reason = F.when(F.col("_width").isNotNull(), _reason(F.col("_width"), F.col("_failing")))
+    named = checked.withColumn("reason", reason).withColumn("column_name", F.when(F.col("reason") == "type", F.col("_failing")))
+    return named.drop("_well_quoted", "_width", "_failing")
 
 
 def decode_compat(records: DataFrame, cols: list[CatalogColumn], keep: list[str] | None = None) -> DataFrame:

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tideway.functions.fields import field, join_fields, quote_field, resolve_nulls, split_plain, split_quoted
 from tideway.operators import records as R
+from tideway.operators.scan import renumbered
 from tideway.plans import inputs as I
 from tideway.plans.reports import STREAM_SETTINGS_SQL
+from tideway.session import fresh_folder
 from tideway.sources.catalog import stream_spec
 from tideway.sources.drop_files import file_lines, has_suffix, header_line
-from tideway.sources.tables import table
+from tideway.sources.tables import table, table_so_far
+from tideway.sources.topics import ENVELOPE, FileTopic
 
 DEFAULT_GENERATION = "20250302231500"
+#: More than the lines of any file.
+LINES = 1 << 32
 
 
 def _spec(spark: SparkSession, tables_dir: str, stream: str):
@@ -58,16 +64,31 @@ def edge_drop_to_topic(spark: SparkSession, tables_dir: str, stream: str = "GEO_
     return edge_lines(taken, cols, spec.input_sep)
 
 
+def edge_messages(spark: SparkSession, tables_dir: str, stream: str, generation: str) -> DataFrame:
+    """Edge lines as whole topic records with no key; ``file_id`` and ``line_no`` are kept as headers.
+
+    A file's lines share a partition, and its time is their record time. Offsets
+    follow file and line, so a rerun gives each line the same one again.
+    """
+    spec = _spec(spark, tables_dir, stream)
+    files = table(spark, tables_dir, "drop_files").select("file_id", F.col("modified_at").alias("timestamp"))
+    lines = edge_drop_to_topic(spark, tables_dir, stream).join(files, "file_id")
+    return renumbered(lines.select(
+        "file_id", "line_no", F.lit(spec.topic(generation)).alias("topic"),
+        F.pmod(F.xxhash64("file_id"), F.lit(spec.partitions)).cast("int").alias("partition"),
+        (F.col("file_id") * LINES + F.col("line_no")).alias("offset"),
+        "timestamp", F.lit(0).alias("timestamp_type"), F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+    ))
+
+
 def topic_publish(spark: SparkSession, tables_dir: str, stream: str = "GEO_EVENT",
                   generation: str = DEFAULT_GENERATION) -> DataFrame:
-    """Edge lines as forward-topic messages with no key."""
-    spec = _spec(spark, tables_dir, stream)
-    topic = spec.topic(generation)
-    lines = edge_drop_to_topic(spark, tables_dir, stream)
-    return lines.select(
-        "file_id", "line_no", F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-        F.encode("value", "UTF-8").alias("value"),
-    )
+    """Publish edge lines to the forward topic, and return the messages that it holds then."""
+    topics, headers = FileTopic(fresh_folder(spark, "topics")), ("file_id", "line_no")
+    topics.publish(edge_messages(spark, tables_dir, stream, generation), headers=headers)
+    name = _spec(spark, tables_dir, stream).topic(generation)
+    schema = StructType([StructField("file_id", LongType()), StructField("line_no", IntegerType()), *ENVELOPE.fields])
+    return table_so_far(spark, topics.path(name), schema).select(*headers, "topic", "key", "value")
 
 
 def drop_intake_report(spark: SparkSession, tables_dir: str) -> DataFrame:

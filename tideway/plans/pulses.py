@@ -11,8 +11,10 @@ from tideway.functions.times import floor_seconds, hour_key
 from tideway.operators import pulses as P
 from tideway.plans import inputs as I
 from tideway.plans.reports import decoded
+from tideway.session import fresh_folder
 from tideway.sources.tables import table
-from tideway.sources.topics import RECORD_KEY, distinct_records, return_topic, stream_of_topic, topic_name
+from tideway.sources.topics import RECORD_KEY, FileTopic, distinct_records, return_topic, stream_of_topic, topic_name
+from tideway.streaming.pulse import start_pulses
 
 
 def _clocked(spark: SparkSession, tables_dir: str, stream: str) -> DataFrame:
@@ -38,16 +40,21 @@ def pulse_encode(spark: SparkSession, tables_dir: str, stream: str = "METER_READ
 
 
 def pulse_publish(spark: SparkSession, tables_dir: str, stream: str = "METER_READ",
-                  generation: str | None = None) -> DataFrame:
-    """Pulse messages addressed to the stream's return topic, key and value as bytes."""
+                  generation: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Send the stream's pulses to its return topic, and return the messages that it holds then.
+
+    The sending query has a checkpoint of its own. By default it sends what there
+    is and ends; ``{"processingTime": PULSE_TRIGGER}`` would keep it sending.
+    """
     configs = table(spark, tables_dir, "stream_configs")
     row = configs.where(F.upper("stream_name") == stream.upper()).select("topic_is_unique").first()
     unique = row is not None and (row.topic_is_unique or "").strip().upper() == "YES"
-    topic = return_topic(topic_name(stream, unique, generation))
-    pulses = pulse_encode(spark, tables_dir, stream)
-    return pulses.select(
-        F.lit(topic).alias("topic"), F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value")
-    )
+    topic, root = return_topic(topic_name(stream, unique, generation)), fresh_folder(spark, "pulses")
+    pulses = P.encode_counts(pulse_count_per_batch(spark, tables_dir, stream), stream)
+    pulses.write.parquet(f"{root}/counted")
+    counted, topics = spark.readStream.schema(pulses.schema).parquet(f"{root}/counted"), FileTopic(f"{root}/topics")
+    start_pulses(counted, topics.path(topic), f"{root}/checkpoint", topic, trigger=trigger or {"availableNow": True}).awaitTermination()
+    return topics.read(spark, topic).select("topic", "key", "value")
 
 
 def pulse_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

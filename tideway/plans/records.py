@@ -22,6 +22,7 @@ from tideway.plans import inputs as I
 from tideway.plans import reports
 from tideway.plans.vault import enabled_rules
 from tideway.sources.catalog import catalog_projection as _catalog_projection
+from tideway.sources.tables import written
 from tideway.sources.topics import RECORD_KEY, distinct_records, stream_of_topic
 
 DEFAULT_TOKEN_KEY = "vault-test-key-01"
@@ -66,19 +67,18 @@ def positional_decode_compat(spark: SparkSession, tables_dir: str, stream: str =
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every stream that typed decoding cannot take cleanly."""
+    """Every record of every stream that typed decoding cannot take cleanly.
+
+    They are written to a quarantine table of this run and read back from it.
+    """
     stream_cols = I.columns_of(spark, tables_dir, I.published_streams(spark, tables_dir))
     records = I.live(I.forward(spark, tables_dir)).select(*RECORD_KEY, "value")
     checked = R.decode_failures(records, stream_cols, keep=RECORD_KEY)
     failed = checked.where(F.col("reason").isNotNull())
-    return distinct_records(
+    failures = distinct_records(
         failed.select(*RECORD_KEY, F.col("_line").alias("raw_line"), "reason", "column_name")
     )
-
-
-def write_quarantine(failures: DataFrame, path: str) -> None:
-    """Append failing records to the quarantine table beside the landing."""
-    failures.write.mode("append").parquet(path)
+    return written(failures, "quarantine")
 
 
 def record_encode_typed(spark: SparkSession, tables_dir: str, stream: str = "PAY_TXN") -> DataFrame:

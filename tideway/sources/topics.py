@@ -120,10 +120,13 @@ class FileTopic:
     def path(self, topic: str) -> str:
         return f"{self.root}/name={topic}"
 
-    def publish(self, records: DataFrame, topic: str | None = None) -> None:
-        """Append envelope rows (columns as in :data:`ENVELOPE`) to ``topic``, or each to its own."""
+    def publish(self, records: DataFrame, topic: str | None = None, headers: tuple[str, ...] = ()) -> None:
+        """Append envelope rows (columns as in :data:`ENVELOPE`) to ``topic``, or each to its own.
+
+        Columns named in ``headers`` are written beside the envelope.
+        """
         rows = records if topic is None else records.withColumn("topic", F.lit(topic))
-        rows = rows.select([F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
+        rows = rows.select([F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields] + [F.col(h) for h in headers])
         rows.withColumn("name", F.col("topic")).write.mode("append").partitionBy("name").parquet(self.root)
 
     def start_publishing(self, messages: DataFrame, topic: str, checkpoint: str, trigger: dict | None = None,
