@@ -1,5 +1,5 @@
 """Job-level laws over the test tables: round trips, idempotence, lookups,
-definitions, and every batch job running over the odd tables."""
+definitions, and every batch job over the odd tables with and without copies."""
 
 from __future__ import annotations
 
@@ -33,9 +33,23 @@ BATCH_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def doubled(spark, odd, tmp_path_factory):
+    """The odd tables with every topic record in the dump twice, in another order."""
+    folder = str(tmp_path_factory.mktemp("doubled"))
+    for name in ("catalog_columns", "stream_configs", "token_rules", "token_vault", "drop_files"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    for name in ("forward_messages", "return_messages"):
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        rows.unionByName(rows).repartition(5, "timestamp").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
-def test_job_runs_over_odd_tables(spark, odd, job):
-    assert job(spark, odd).count() >= 0
+def test_copies_of_records_in_a_dump_change_no_result(spark, odd, doubled, job):
+    once = spark_rows(job(spark, odd))
+    assert once or job is reports.rejected_streams
+    assert spark_rows(job(spark, doubled)) == once
 
 
 def test_typed_encoding_decodes_back(spark, sf):
