@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import math
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tideway.plans import drops, pulses, reports, vault
+from tideway.plans import audit, drops, index, pulses, reports, vault
 from tideway.sources.topics import ENVELOPE
 
 KEY = vault.DEFAULT_KEY
@@ -106,3 +108,54 @@ def test_message_sizes(spark, small):
     sizes = sorted(len(x) for x in (reading(), reading("S2", "0.5"), reading("S1", "\\N"), reading("S1", "bad", "\\N"), reading("S2", "4", "ok"), "1,S2"))
     assert (got["METER_READ"].p50, got["METER_READ"].p99, got["METER_READ"].max_size) == (sizes[2], sizes[5], sizes[5])
     assert set(got) == {"METER_READ", "PAY_TXN"}
+
+
+def test_column_profiles(spark, small):
+    got = {(r.stream, r.column_name): tuple(r)[2:] for r in audit.column_profile_report(spark, small).collect()}
+    # records, missing, empty, bad, distinct values, longest, overlong; one reading has two fields only.
+    assert got["METER_READ", "source_code"] == (6, 0, 0, 0, 2, 2, 0)
+    assert got["METER_READ", "kwh"] == (6, 2, 0, 1, 4, 3, 0)
+    assert got["METER_READ", "status"] == (6, 2, 0, 0, 2, 2, 0)
+    assert got["PAY_TXN", "email"] == (4, 0, 1, 0, 2, 3, 0)
+    assert len(got) == 24
+
+
+def test_clear_values_are_found_in_any_field(spark, small, tmp_path):
+    protected = [("person", "Ada"), ("person", "A. Bo"), ("note", r"(x\E)"), ("note", "..."), ("site", "é1"), ("person", "Ada")]
+    spark.createDataFrame(protected, "domain string, value string").write.parquet(str(tmp_path / "token_vault.parquet"))
+    lines = ["a,Ada,to Ada!,Adam,xAda", 'b,"A. Bo, Ada",A.Bo,ada', r"c,see (x\E),é1,é12,(x\Ey)", 'd,"Ada', "e,1é1,.é1."]
+    rows = [("T", 0, k, NOON, 1, None, line.encode()) for k, line in enumerate(lines)]
+    spark.createDataFrame(rows + rows[:2], ENVELOPE).write.parquet(str(tmp_path / "forward_messages.parquet"))
+    assert values(audit.clear_value_audit_job(spark, str(tmp_path)), "position", "domain") == [
+        ("T", 0, "person", 1, 1), ("T", 2, "note", 1, 1), ("T", 2, "person", 2, 2), ("T", 3, "person", 1, 1), ("T", 3, "site", 2, 1),
+    ]
+
+
+def test_best_matches_equal_scores_of_all_pairs(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join(rng.choices(["north", "North", "river", "é1", "mill", "old", "bay"], [5, 1, 3, 1, 1, 2, 1], k=n))
+    docs = [(k, text(rng.randint(1, 6))) for k in range(80)] + [(100, ""), (101, "...")]
+    searches = [text(3) for _ in range(12)] + ["nothing", "river river mill"]
+    terms = {k: t.lower().replace(".", "").split() for k, t in docs}
+    mean = sum(map(len, terms.values())) / len(terms)
+    want = []
+    for search in set(searches):
+        scores = {}
+        for k, own in terms.items():
+            for t in set(search.lower().split()) & set(own):
+                n, f = sum(t in o for o in terms.values()), own.count(t)
+                scores[k] = scores.get(k, 0) + math.log(1 + (len(terms) - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len(own) / mean)
+        best = sorted(scores, key=lambda k: (-round(scores[k], 6), k))[:10]
+        want += [(search, rank + 1, k, pytest.approx(scores[k], abs=2e-6)) for rank, k in enumerate(best)]
+    got = index.best_matches(spark.createDataFrame([(s,) for s in searches], "search string"), spark.createDataFrame(docs, "id long, text string"))
+    assert values(got, "search", "rank") == sorted(want, key=lambda r: r[:2])
+
+
+def test_connection_settings(spark, small):
+    got = values(reports.topic_connection_settings(spark, small, "host:1", "20250303000000").where("stream_name = 'PAY_TXN'"), "connection", "option")
+    topic = "PAY_TXN_20250303000000"
+    assert [r[1:] for r in got] == [
+        ("forward_read", "failOnDataLoss", "false"), ("forward_read", "kafka.bootstrap.servers", "host:1"),
+        ("forward_read", "startingOffsets", "earliest"), ("forward_read", "subscribe", topic),
+        ("pulse_write", "kafka.bootstrap.servers", "host:1"), ("pulse_write", "topic", f"{topic}_RETURN"),
+    ]

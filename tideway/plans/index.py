@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideway.functions.fields import field
 from tideway.functions.text import analyze
+from tideway.operators.records import with_fields
+from tideway.operators.topk import top_k
 from tideway.plans import inputs as I
 from tideway.plans.reports import decoded
-from tideway.sources.tables import table_so_far
+from tideway.sources.tables import table_so_far, written
 from tideway.sources.topics import distinct_records
 
 EXACT_FIELDS = ("source_code", "actor1_country", "event_code")
@@ -97,6 +100,34 @@ def index_lookup(spark: SparkSession, tables_dir: str, field: str = "source_code
     return lookup(inverted_index(spark, tables_dir), field, value)
 
 
+def best_matches(searches: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each search best: ``search, rank, id, score``.
+
+    ``searches`` has ``search``, ``documents`` has ``id`` and ``text``. Terms that few
+    documents have weigh more, repeats count less and less, and so do terms of long
+    documents. A term repeated in a search counts once. Scores have six decimals;
+    equal ones go by id.
+    """
+    docs = written(documents.select("id", analyze(F.col("text")).alias("terms")), "terms")
+    total = docs.agg(F.count("*").alias("docs"), F.avg(F.size("terms")).alias("length")).first()
+    counted = docs.select("id", F.size("terms").alias("size"), F.explode("terms").alias("term")).groupBy("id", "size", "term").agg(F.count("*").alias("f"))
+    held = counted.groupBy("term").agg(F.count("*").alias("n"))
+    weight = F.log(1 + (total.docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    repeats = 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("size") / F.lit(total.length))
+    asked = searches.select("search").distinct().select("search", F.explode(F.array_distinct(analyze(F.col("search")))).alias("term"))
+    scores = asked.join(held, "term").join(counted, "term").groupBy("search", "id").agg(F.round(F.sum(weight * repeats), 6).alias("score"))
+    return top_k(scores, ["search"], [F.desc("score"), F.col("id")], k, spread_by="id").select("search", "rank", "id", "score")
+
+
+def site_news_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each meter site, the ten news events whose place name matches the site's name best."""
+    winners, _ = _geo_documents(spark, tables_dir)
+    at = I.position_of(I.columns(spark, tables_dir, "METER_READ"), "site_name")
+    sites = with_fields(I.live(I.forward(spark, tables_dir, "METER_READ")).select("value")).select(field(F.col("_fields"), at).alias("search"))
+    found = best_matches(sites.where("search IS NOT NULL"), winners.select(F.col("event_id").alias("id"), F.col("geo_name").alias("text")))
+    return found.withColumnRenamed("search", "site_name")
+
+
 @dataclass(frozen=True)
 class TextIndex:
     """The index as tables that follow a stream: documents, postings and rejected records.

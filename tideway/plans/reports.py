@@ -19,7 +19,9 @@ from tideway.operators.topk import top_k
 from tideway.plans import inputs as I
 from tideway.sources.catalog import stream_settings
 from tideway.sources.tables import table
-from tideway.sources.topics import RECORD_KEY, distinct_records, stream_of_topic
+from tideway.sources.topics import (
+    RECORD_KEY, distinct_records, kafka_sink_options, kafka_subscribe_options, return_topic, stream_of_topic, topic_name,
+)
 
 LATE_DELAY_SECONDS = 20
 
@@ -251,6 +253,23 @@ def stream_definition_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settings.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def topic_connection_settings(spark: SparkSession, tables_dir: str, servers: str = "broker.example.test:9092",
+                              generation: str = "20250302231500") -> DataFrame:
+    """What each stream's landing and pulse queries will connect to, option by option; nothing is opened.
+
+    The landing reads on where retention has deleted records, so data loss does not stop it.
+    """
+    rows = []
+    for s in stream_definition_build(spark, tables_dir).select("stream_name", "unique_topic").collect():
+        topic = topic_name(s.stream_name, s.unique_topic, generation)
+        connections = {
+            "forward_read": kafka_subscribe_options(servers, topic, fail_on_data_loss=False),
+            "pulse_write": kafka_sink_options(servers, return_topic(topic)),
+        }
+        rows += [(s.stream_name, c, name, value) for c, options in connections.items() for name, value in options.items()]
+    return spark.createDataFrame(rows, "stream_name string, connection string, option string, value string")
+
+
 def rejected_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams whose definition cannot run, with the reason naming each."""
     settings = stream_settings(table(spark, tables_dir, "stream_configs"), I.catalog(spark, tables_dir))

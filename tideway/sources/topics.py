@@ -163,3 +163,8 @@ def kafka_subscribe_options(servers: str, topic: str, fail_on_data_loss: bool =
 
 def kafka_subscribe(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataFrame:
     return spark.readStream.format("kafka").options(**kafka_subscribe_options(servers, topic, **kwargs)).load()
+
+
+def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
+    """Options for writing to one topic with ``format("kafka")``."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic}

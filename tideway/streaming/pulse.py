@@ -21,6 +21,7 @@ from tideway.functions.pulses import count_pulse_value
 from tideway.functions.times import HOUR_KEY_FORMAT, hour_key
 from tideway.operators.records import decode_typed
 from tideway.sources.catalog import CatalogColumn
+from tideway.sources.topics import kafka_sink_options
 
 PULSE_DELAY = "20 seconds"
 PULSE_TRIGGER = "20 seconds"
@@ -88,8 +89,7 @@ def start_pulses_kafka(pulses: DataFrame, servers: str, topic: str, checkpoint:
     out = pulses.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     writer = (
         out.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
+        .options(**kafka_sink_options(servers, topic))
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
         .trigger(processingTime=PULSE_TRIGGER)
