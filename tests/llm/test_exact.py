@@ -260,6 +260,22 @@ def test_licences_are_found_by_their_real_notices(spark):
     assert {r["name"]: r["licenses"] for r in licenses.find_licenses(frame).collect()} == {name: [name] for name in NOTICES}
 
 
+def test_bsd_notices_may_name_anyone_and_tags_name_a_licence(spark):
+    s = licenses.SENTENCES
+    clauses = f"{s['bsd-grant']}:\n\n* {s['bsd-source']}.\n\n* {s['bsd-binary']}.\n\n"
+    names = s["bsd-names"].replace("the copyright holder", "Made-Up Widgets Inc.")
+    texts = {
+        f"{clauses}* {names}.": ["BSD-3-Clause"],
+        f"{clauses}* {names.replace('name of', 'names of', 1).replace('its', 'their')}.": ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "#!/bin/sh\n# SPDX-License-Identifier: GPL-2.0-or-later\n#\n# more": ["GPL-2.0-or-later"],
+        "/* SPDX-License-Identifier: Apache-2.0 */": ["Apache-2.0"],
+        "The MIT. SPDX-License-Identifier: none": [],
+    }
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: r["licenses"] for r in licenses.find_licenses(frame).collect()} == texts
+
+
 def test_every_licence_rule_can_match(spark):
     texts = [(k, name, ".\n\n".join(licenses.SENTENCES[s] for s in rule)) for k, (name, rule) in enumerate(licenses.RULES)]
     found = licenses.find_licenses(spark.createDataFrame(texts, "k int, name string, text string"))

@@ -118,8 +118,15 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("All rights reserved", ["reserved"]),
 ]
+#: The usual line in source files is known as two sentences, as it parts after its colon: the tag, and a licence's short name.
+SENTENCES["spdx-tag"] = "SPDX-License-Identifier"
+TAGGED = sorted({name for name, _ in RULES if name != "All rights reserved"})
+SENTENCES |= {f"spdx-{name}": name for name in TAGGED}
+RULES += [(name, ["spdx-tag", f"spdx-{name}"]) for name in TAGGED]
 #: A licence that holds another's rule word for word, and the other.
 INSTEAD = {"BSD-3-Clause": "BSD-2-Clause"}
+#: Whomever a BSD notice names, once normalised. The start is a sentence of its own where a name ends with a stop.
+HOLDER = r"^(neither the names? of .+ )?nor the names of (its|their) contributors"
 #: Where a sentence ends: after its last stop or colon, at a semicolon, or at an empty line.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 
@@ -134,7 +141,9 @@ def _known(text: Column, end: str) -> Column:
     pairs = chain.from_iterable((_plain(F.lit(s)), F.lit(name)) for name, s in SENTENCES.items())
     ids = F.create_map(*pairs)
     # List marks such as "1." and "(a)" before a condition aren't part of it.
-    own = F.transform(F.split(text, end), lambda s: ids[_plain(F.regexp_replace(s, r"^\W*(\w{1,2}[.)]\s+)?", ""))])
+    plain = F.transform(F.split(text, end), lambda s: _plain(F.regexp_replace(s, r"^\W*(\w{1,2}[.)]\s+)?", "")))
+    named = "neither the name of the copyright holder nor the names of its contributors"
+    own = F.transform(plain, lambda s: ids[F.when(s.startswith("neither ") | s.startswith("nor "), F.regexp_replace(s, HOLDER, named)).otherwise(s)])
     return F.filter(own, lambda name: name.isNotNull())
 
 
