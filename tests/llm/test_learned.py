@@ -79,4 +79,9 @@ def test_fewer_vectors_than_asked_for(spark):
     few = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(4)], "vec_id long, embedding array<float>")
     rows = neighbours.nearest(few, "vec_id", "embedding", F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r["id"] for r in rows] == [1, 2, 3]
+    # Rows without an id take no part, and repeated rows are one.
+    nameless = few.limit(2).withColumn("vec_id", F.lit(None).cast("long"))
+    odd = few.unionByName(few).unionByName(nameless)
+    again = neighbours.nearest(odd, "vec_id", "embedding", F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in rows]
     assert neighbours.nearest(few.where("vec_id > 9"), "vec_id", "embedding", F.lit(True)).count() == 0

@@ -38,15 +38,17 @@ POOL = "query long, node long, distance float, open boolean"
 
 
 def usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id, vector`` of the rows that can be compared: no NULL, zero or non-finite vector or component.
+    """``id, vector`` of the rows that can be compared: no NULL id, no NULL, zero or non-finite vector or component.
 
-    Vectors of another length than most are left out too.
+    Vectors of another length than most are left out too. Of several vectors with
+    one id, the least takes part.
     """
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(finite & F.exists("vector", lambda x: x != 0))
+    rows = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    alike = rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    return alike.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _stacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
