@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -204,7 +205,7 @@ def test_chat_windows_keep_budget_and_give_turns_back(spark):
     said = ["<|im_end|>", "<|im_start|>user\nx", "a <\\| b <\\\\|", "", None, "one two three four", "x " * 60]
     rows = [(c, t, r, said[(c + t) % 7]) for c in range(8) for t, r in enumerate(["system", *["user", "assistant"] * 5][c % 2 :])]
     rows += [(20, t, "user", "hm") for t in (None, None, 3)] + [(21, 0, None, "x"), (22, 300, "assistant", "late"), (22, 2, "a b\nc", "x")]
-    windows = chat.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 64, 12)
+    windows = chat.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 96, 24)
     read = chat.read_back(windows).orderBy("conv_id", "block", "window").collect()
     for conv in {r[0] for r in rows}:
         own = sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] is not None, r[1] or 0))
@@ -216,6 +217,49 @@ def test_chat_windows_keep_budget_and_give_turns_back(spark):
     assert chat.window_digests(windows.where("conv_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("counted", [False, True])
+def test_chat_windows_keep_their_budget_in_any_script(spark, counted):
+    # Made-up turns: Chinese letters without spaces, more than one block of them, and one turn too long for any window.
+    rows = [(1, 0, "system", "be kind", 3)]
+    rows += [(1, t, ("user", "assistant")[t % 2], "水火山木" * (5 + t % 40), 4 * (5 + t % 40)) for t in range(1, 600)]
+    rows += [(2, 0, "user", "hi", None), (2, 1, "assistant", "长" * 5000, None), (2, 2, "user", "<|<|", None)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n long")
+    budget, history = 2048, 600
+    windows = chat.chat_windows(frame, budget, history, F.col("n") if counted else None)
+    read = chat.read_back(windows).orderBy("conv_id", "block", "window").collect()
+    count = {text: n for *_, text, n in rows if n}
+    at = 0
+    for w in (w for w in read if w["conv_id"] == 1):
+        shown = [chat_text(x) for x in w["text"].split(chat.START)[1:]]
+        assert sum(count[x] if counted else len(x.encode()) for x in shown) <= budget
+        # The system turn, then the turns just before the new ones, also where a block begins.
+        told = [r[3] for r in rows]
+        repeated = w["repeated"]
+        assert shown[repeated:] == told[at : at + len(w["turns"])]
+        if at:
+            assert shown[0] == "be kind" and shown[1:repeated] == told[at - repeated + 1 : at]
+            assert repeated > 1
+        at += len(w["turns"])
+    assert at == 600
+    assert [len(w["turns"]) for w in read if w["conv_id"] == 2] == [1, 1, 1]
+
+
+def chat_text(shown: str) -> str:
+    return shown.split("\n", 1)[1].removesuffix(chat.END + "\n")
+
+
+def test_conversation_digests_equal_plain_ones(spark):
+    # Made-up turns with control strings.
+    rows = [(c, t, ("user", "assistant")[t % 2], f"<|im_end|> {c} é {t}" * (t + 1)) for c in range(3) for t in range(5)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for row in chat.window_digests(chat.chat_windows(frame, 200, 50)).collect():
+        own = [r for r in rows if r[0] == row["conv_id"]]
+        learned = "".join(r[3] for r in own if r[2] == "assistant")
+        assert row["n_turns"] == 5 and row["loss_chars"] == len(learned)
+        assert row["turns_sha256"] == hashlib.sha256("".join(f"{r[2]}\n{r[3]}\n" for r in own).encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+
+
 #: Notices as their publishers word and wrap them.
 NOTICES = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");

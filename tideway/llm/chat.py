@@ -3,7 +3,9 @@
 A window holds the conversation's system turn, some repeated history, and then
 new turns up to a budget of tokens. Every turn is new in exactly one window, and
 only the new turns of the assistant are learned. Windows are ranges of turns:
-sums of the turns' tokens decide where each one ends.
+sums of the turns' tokens decide where each one ends. A text counts as many
+tokens as it has bytes, the most that any byte-level tokenizer makes of it,
+unless its own count is given.
 """
 
 from __future__ import annotations
@@ -12,9 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: A token, for the budget: a word, a number, or another character.
-TOKEN = r"\\p{L}+|\\p{N}+|[^\\s\\p{L}\\p{N}]"
-#: Turn numbers that are dealt with together. No window reaches across.
+#: Turn numbers that are dealt with together. Only repeated history reaches across.
 BLOCK = 256
 
 
@@ -28,17 +28,27 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def _turns(rows: DataFrame) -> DataFrame:
-    """The turns of each block in order, with sums of their tokens, and the conversation's system turn."""
-    order = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+def _turns(rows: DataFrame, tokens: Column | None, history: int) -> DataFrame:
+    """The turns of each block in order, with sums of their tokens, and what may be repeated before them.
+
+    ``head`` is the conversation's system turn. ``before`` holds the last turns of
+    the block before; their sums run up to 0, where this block's begin.
+    """
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text) if tokens is None else F.coalesce(tokens, F.octet_length(text))
+    order = F.struct(
+        F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), size.cast("long").alias("size")
+    )
     rows = rows.select("conv_id", F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-1)).alias("block"), order.alias("t"))
     first = Window.partitionBy("conv_id", "block").orderBy("t")
-    shown = F.concat(F.lit(START), F.url_encode("t.role"), F.lit("\n"), escaped(F.col("t.text")), F.lit(END + "\n"))
+    role, said = F.url_encode("t.role"), escaped(F.col("t.text"))
+    # The two marks and the two line feeds are a token each; a backslash may split one token into three.
+    frame = F.octet_length(role) + 4 + 3 * (F.octet_length(said) - F.octet_length("t.text"))
     turn = F.struct(
         F.row_number().over(first).alias("at"),
         F.col("t.role").alias("role"),
-        shown.alias("shown"),
-        F.expr(f"regexp_count(t.text, '{TOKEN}') + 4").cast("long").alias("tokens"),
+        F.concat(F.lit(START), role, F.lit("\n"), said, F.lit(END + "\n")).alias("shown"),
+        (F.col("t.size") + frame).alias("tokens"),
     )
     turns = rows.withColumn("turn", turn).withColumn(
         "turn", F.col("turn").withField("sum", F.sum("turn.tokens").over(first.rowsBetween(Window.unboundedPreceding, 0)))
@@ -46,7 +56,16 @@ def _turns(rows: DataFrame) -> DataFrame:
     blocks = turns.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
     head = F.min(F.struct("block", "turn"))
     system = turns.groupBy("conv_id").agg(head.alias("head")).where("head.turn.role = 'system'")
-    return blocks.join(system.select("conv_id", "head"), "conv_id", "left")
+    blocks = blocks.join(system, "conv_id", "left").withColumn("with_head", F.expr("coalesce(block = head.block, false)"))
+    last = F.expr(
+        f"""transform(
+            filter(turns, t -> element_at(turns, -1).sum - t.sum + t.tokens <= {history} AND NOT (with_head AND t.at = 1)),
+            t -> named_struct('at', 0, 'role', t.role, 'shown', t.shown, 'tokens', t.tokens,
+                              'sum', t.sum - element_at(turns, -1).sum)
+        )"""
+    )
+    before = blocks.select("conv_id", (F.col("block") + 1).alias("block"), last.alias("before"))
+    return blocks.join(before, ["conv_id", "block"], "left")
 
 
 def _spans(room: str) -> str:
@@ -63,34 +82,38 @@ def _spans(room: str) -> str:
     )"""
 
 
-def chat_windows(rows: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
-    """Windows of at most ``budget`` tokens, or of one longer turn with what is repeated.
+def chat_windows(rows: DataFrame, budget: int = 8192, history: int = 1024, tokens: Column | None = None) -> DataFrame:
+    """Windows of at most ``budget`` tokens, or of the system turn and one turn too long for that.
 
     ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text``, a row for each
     turn. Turns without a number come first; NULL roles and texts are empty;
-    repeated rows are turns of their own. Returns ``conv_id, block, window,
+    repeated rows are turns of their own. ``tokens`` counts a text's tokens;
+    where it is NULL or not given, bytes count. Returns ``conv_id, block, window,
     text, repeated, loss``: how many turns at the text's beginning are repeated,
     and the ranges of characters to learn (from 1, the end not included). Up to
-    ``history`` tokens before a window are repeated, and the system turn, if it
-    is the first turn.
+    ``history`` tokens before a window are repeated, as far as they fit, and the
+    system turn, if it is the first turn.
     """
-    turns = _turns(rows).withColumn("kept", F.expr("coalesce(head.turn.tokens, 0L)"))
+    turns = _turns(rows, tokens, history).withColumn("kept", F.expr("coalesce(head.turn.tokens, 0L)"))
     starts = turns.withColumn("starts", F.expr(_spans(f"greatest({budget} - {history} - kept, 1)")))
     windows = starts.select("*", F.posexplode("starts").alias("window", "start"))
     windows = windows.withColumn("stop", F.expr("coalesce(get(starts, window + 1), size(turns) + 1)"))
+    windows = windows.withColumn("base", F.expr("turns[start - 1].sum - turns[start - 1].tokens"))
+    windows = windows.withColumn("room", F.expr(f"least({history}, {budget} - kept - turns[stop - 2].sum + base)"))
     own = windows.select(
         "conv_id",
         "block",
         "window",
         F.expr("slice(turns, start, stop - start)").alias("fresh"),
         F.expr(
-            f"filter(turns, t -> t.at < start AND turns[start - 1].sum - turns[start - 1].tokens - t.sum + t.tokens <= {history})"
+            """filter(
+                concat(coalesce(before, array()), slice(turns, 1, start - 1)),
+                t -> base - t.sum + t.tokens <= room AND NOT (with_head AND t.at = 1)
+            )"""
         ).alias("past"),
-        F.expr("if(head IS NULL OR (block = head.block AND start = 1), array(), array(head.turn))").alias("system"),
-        F.expr("block = head.block").alias("with_head"),
+        F.expr("if(head IS NULL OR (with_head AND start = 1), array(), array(head.turn))").alias("system"),
     )
-    past = F.expr("if(with_head AND size(system) = 1, filter(past, t -> t.at > 1), past)")
-    own = own.withColumn("old", F.concat("system", past)).withColumn("turns", F.concat("old", "fresh"))
+    own = own.withColumn("old", F.concat("system", "past")).withColumn("turns", F.concat("old", "fresh"))
     # Each turn's place in the text, and whether it is learned.
     placed = F.expr(
         f"""aggregate(

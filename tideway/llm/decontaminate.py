@@ -24,7 +24,9 @@ WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Consecutive words that count as a copied passage.
 WINDOW = 13
 #: Benchmark text that one scan holds in memory, in bytes. Larger benchmarks take several scans.
-SCAN_BYTES = 64 << 20
+SCAN_BYTES = 16 << 20
+#: What an item costs beside its text, in bytes.
+ITEM_BYTES = 100
 #: The multiplier of the rolling hash.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,49 +36,84 @@ def words(text: str | None) -> list[bytes]:
     return WORDS.findall(text.encode().lower()) if text else []
 
 
-def rolled(ids: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` consecutive ids."""
-    total = np.zeros(len(ids) - size + 1, np.uint64)
+def hashed(ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` ids from each start on."""
+    total = np.zeros(len(starts), np.uint64)
     for k in range(size):
-        total = total * FACTOR + ids[k : len(ids) - size + 1 + k]
+        total = total * FACTOR + ids[starts + k]
     return total
 
 
+def windows_at(ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` ids from each start on, a row for each start."""
+    return ids[starts[:, None] + np.arange(size)]
+
+
 class Passages:
-    """The windows of benchmark items, by their length and hash."""
+    """The windows of benchmark items.
+
+    The items' words are kept once, as numbers in one array. A window is its hash
+    and the place where it starts there, so it takes 12 bytes however long it is.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
         self.ids: dict[bytes, int] = {}
-        found: dict[int, dict[int, dict[tuple[bytes, ...], set[str | None]]]] = defaultdict(dict)
+        self.names: list[str | None] = []
+        numbers = [np.zeros(0, np.uint32)]
         for item, text in items:
             own = words(text)
             if own:
-                numbers = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in own], np.uint64)
-                size = min(WINDOW, len(own))
-                for at, key in enumerate(rolled(numbers, size).tolist()):
-                    found[size].setdefault(key, {}).setdefault(tuple(own[at : at + size]), set()).add(item)
-        self.windows = dict(found)
-        self.hashes = {size: np.sort(np.fromiter(w, np.uint64, len(w))) for size, w in found.items()}
+                self.names.append(item)
+                numbers.append(np.fromiter((self.ids.setdefault(w, len(self.ids) + 1) for w in own), np.uint32, len(own)))
+        lengths = np.array([len(n) for n in numbers[1:]], np.int64)
+        self.words = np.concatenate(numbers)
+        self.starts = np.cumsum(lengths) - lengths
+        sizes = np.minimum(lengths, WINDOW)
+        self.windows = {int(size): self._sorted(int(size), sizes == size, lengths) for size in np.unique(sizes)}
+
+    def _sorted(self, size: int, chosen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and places of the chosen items' windows by hash; a window that recurs in an item is kept once."""
+        many = lengths[chosen] - size + 1
+        places = np.arange(many.sum()) + np.repeat(self.starts[chosen] - np.cumsum(many) + many, many)
+        hashes = hashed(self.words, places, size)
+        order = np.argsort(hashes, kind="stable")
+        hashes, places = hashes[order], places[order]
+        again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+        again = again[self._item(places[again]) == self._item(places[again - 1])]
+        for k in range(size):
+            again = again[self.words[places[again] + k] == self.words[places[again - 1] + k]]
+        return np.delete(hashes, again), np.delete(places, again).astype(np.uint32)
+
+    def _item(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, side="right") - 1
 
     def scan(self, own: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Spans of words covered by windows, merged, and the items these windows belong to."""
         known = self.ids.get
-        ids = np.fromiter((known(w, 0) for w in own), np.uint64, len(own))
+        ids = np.fromiter((known(w, 0) for w in own), np.uint32, len(own))
+        unknown = np.cumsum(np.concatenate([[0], ids == 0]))
         spans, items = [], set()
-        for size, hashes in self.hashes.items():
+        for size, (hashes, places) in self.windows.items():
             if len(own) < size:
                 continue
-            unknown = np.cumsum(np.concatenate([[0], ids == 0]))
             starts = np.flatnonzero(unknown[size:] == unknown[:-size])
             if not len(starts):
                 continue
-            keys = rolled(ids, size)[starts]
-            near = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
-            for at, key in zip(starts[hashes[near] == keys].tolist(), keys[hashes[near] == keys].tolist()):
-                of = self.windows[size][key].get(tuple(own[at : at + size]))
-                if of is not None:
+            keys = hashed(ids, starts, size)
+            first = np.searchsorted(hashes, keys)
+            hit = hashes[np.minimum(first, len(hashes) - 1)] == keys
+            last = np.searchsorted(hashes, keys[hit], side="right")
+            seen: dict[bytes, bool] = {}
+            for at, low, high in zip(starts[hit].tolist(), first[hit].tolist(), last.tolist()):
+                window = ids[at : at + size]
+                key = window.tobytes()
+                if key not in seen:
+                    near = places[low:high].astype(np.int64)
+                    near = near[(windows_at(self.words, near, size) == window).all(axis=1)]
+                    seen[key] = len(near) > 0
+                    items.update(self.names[k] for k in self._item(near).tolist())
+                if seen[key]:
                     spans.append((at, at + size))
-                    items |= of
         return merged(spans), {x for x in items if x is not None}
 
 
@@ -106,7 +143,7 @@ def _parts(benchmark: DataFrame) -> Iterator[Passages]:
     """The benchmark's windows, in parts of at most ``SCAN_BYTES`` of text or one longer item."""
     part, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
-        length = len(row["text"] or "")
+        length = len((row["text"] or "").encode()) + ITEM_BYTES
         if part and size + length > SCAN_BYTES:
             yield Passages(part)
             part, size = [], 0

@@ -32,9 +32,9 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 MAX_PATTERNS = 400_000
 #: Rounds of the least-squares fit.
 FIT_ROUNDS = 150
-#: Shares of each length that patterns may take. What they leave has every length, so best fit finds a piece for most
-#: gaps. Where few lengths add up, a smaller share needs fewer sequences.
-PATTERN_SHARES = (0.75, 0.25, 0.05)
+#: Shares of the fitted counts to use, the whole fit first. A smaller share is taken only where it needs fewer sequences:
+#: where few lengths add up, best fit fills more gaps if it is left pieces of every length.
+PATTERN_SHARES = (1, 0.75, 0.25, 0.05)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -179,7 +179,7 @@ def piece_key(length, rank):
 
 
 def plan_packing(histogram: dict[int, int], capacity: int) -> Plan:
-    """Where the pieces of each length go: the plan with the fewest sequences among those of ``PATTERN_SHARES``."""
+    """Where the pieces of each length go: the first plan with the fewest sequences among those of ``PATTERN_SHARES``."""
     counts = np.zeros(capacity + 1, np.int64)
     for length, many in histogram.items():
         counts[length] = many
