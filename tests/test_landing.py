@@ -14,7 +14,7 @@ from tideway.sources.catalog import CatalogColumn, StreamSpec
 from tideway.sources.drop_files import drop_directory_files
 from tideway.streaming import returns
 from tideway.streaming.forward import ForwardPath
-from tideway.streaming.landing import landed_lines, landed_schema, read_landed, read_landed_lines
+from tideway.streaming.landing import decoded_stream, landed_lines, landed_schema, read_landed, read_landed_before, read_landed_lines
 
 COLS = [CatalogColumn(1, "id", "BIGINT"), CatalogColumn(2, "name", "VARCHAR"), CatalogColumn(3, "amount", "DECIMAL")]
 
@@ -107,3 +107,25 @@ def test_the_return_table_takes_a_pulse_once_and_looks_up_only_its_neighbours(sp
     sent = spark.createDataFrame([("A", b"x")] * 12 + [("A", None)] + [("B", b"x")] * 8 + [("C", b"x")], "topic string, value binary")
     got = returns.confirmed_records(sent, stored).orderBy("topic").collect()
     assert [tuple(r) for r in got] == [("A", "A", 12, 3, 12), ("B", "B", 8, 1, 7), ("C", "C", 1, 0, 0)]
+
+
+def test_rows_of_an_earlier_definition_take_present_columns(spark, tmp_path):
+    # Made-up lines under a definition of three texts: right ones, a wrong number, too few fields and an open quote.
+    earlier = [CatalogColumn(1, "id", "NVARCHAR"), CatalogColumn(2, "site", "NVARCHAR"), CatalogColumn(3, "kwh", "NVARCHAR")]
+    now = [CatalogColumn(1, "id", "BIGINT"), CatalogColumn(2, "kwh", "DECIMAL"), CatalogColumn(3, "site", "VARCHAR"), CatalogColumn(4, "phase", "INTEGER")]
+    lines = ['1,"a, ""b""",2.5', "2,,", "3,\\N,\\N", "4,x,much", "5,x", '6,"x,1']
+    records = spark.createDataFrame([(line,) for line in lines], "value string").selectExpr("timestamp'2025-03-01 10:20:00' AS timestamp", "cast(value AS binary) AS value")
+    folder = str(tmp_path / "landed")
+    landed_lines(decoded_stream(records, earlier)).write.partitionBy("partition_key").text(folder)
+    found = read_landed_before(spark, folder, earlier, now)
+    assert found.columns == ["id", "kwh", "site", "phase", "partition_key", "_bad"]
+    got = sorted(((r["id"], r["kwh"] and float(r["kwh"]), r["site"], r["phase"], r["_bad"]) for r in found.collect()), key=lambda r: (r[0] or 6))
+    assert got == [
+        (1, 2.5, 'a, "b"', None, None),
+        (2, None, "", None, None),
+        (3, None, None, None, None),
+        (4, None, "x", None, "4,x,much"),
+        (5, None, "x", None, "5,x"),
+        (None, None, None, None, '6,"x,1'),
+    ]
+    assert {r["partition_key"] for r in found.collect()} == {"2025-03-01_10"}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tideway.functions.fields import field
 from tideway.functions.times import parse_compact_ts
 from tideway.operators import records as R
+from tideway.operators.influence import network_influence
 from tideway.operators.scan import DEFAULT_BLOCK, offset_gaps, running_max_before
 from tideway.operators.topk import top_k
 from tideway.plans import inputs as I
@@ -233,6 +234,15 @@ def top_actors_by_mentions_day(spark: SparkSession, tables_dir: str, k: int = 10
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "actor1_code", "mentions")
 
 
+def actor_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential each actor of the news events is, from the whole network of who acts on whom."""
+    events = distinct_records(decoded(spark, tables_dir, "GEO_EVENT").select(*RECORD_KEY, "actor1_code", "actor2_code"))
+    links = events.where("actor1_code != '' AND actor2_code != ''")
+    ranked = network_influence(links.select(F.col("actor1_code").alias("source"), F.col("actor2_code").alias("target")))
+    return ranked.select(
+        F.col("node").alias("actor_code"), "influence", F.col("links_out").alias("events_out"), F.col("links_in").alias("events_in"))
+
+
 def payment_totals_by_channel_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily payment counts and amounts per channel and currency."""
     rows = distinct_records(
