@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -40,6 +41,18 @@ def test_retention_equals_a_plain_loop(spark, block, span):
     assert set(want) == {0, 1}
 
 
+def test_retention_of_many_small_records_takes_one_pass(spark):
+    n, most = 80_000, 1000
+    rows = spark.range(n).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.col("id").alias("clock"),
+        F.lit(1).cast("long").alias("size"), F.lit(most).cast("long").alias("most"))
+    start = time.monotonic()
+    got = retention_waits(rows).agg(F.count("*"), F.min("waited"), F.max("waited")).first()
+    assert tuple(got) == (n - most, most, most)
+    # Comparing each record with all later ones takes minutes.
+    assert time.monotonic() - start < 30
+
+
 @pytest.mark.parametrize("span", [1, 10, 10_000])
 def test_longest_gaps_equal_a_plain_sort(spark, span):
     rng = random.Random(span)
