@@ -52,6 +52,23 @@ def test_copies_of_records_in_a_dump_change_no_result(spark, odd, doubled, job):
     assert spark_rows(job(spark, doubled)) == once
 
 
+def test_edge_lines_of_files_with_large_ids_are_published_in_order(spark, odd, tmp_path):
+    ids = {1: -(1 << 62), 2: 7, 3: 1 << 31, 4: (1 << 63) - 1}
+    # Made-up drop files.
+    rows = [(i, "GEO_EVENT", f"{k}.CSV", f"{k}\ta\n{k}\tb\n{k}\tc\n") for k, i in ids.items()]
+    files = spark.createDataFrame(rows, "file_id long, stream_name string, file_name string, body string")
+    files.withColumn("modified_at", F.current_timestamp()).write.parquet(str(tmp_path / "drop_files.parquet"))
+    for name in ("catalog_columns", "stream_configs"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = [(i, n, f"{k},{c}".encode()) for k, i in ids.items() for n, c in enumerate("abc", 1)]
+    published = drops.topic_publish(spark, str(tmp_path)).orderBy("file_id", "line_no").collect()
+    assert [(r.file_id, r.line_no, bytes(r.value)) for r in published] == want
+    offsets = {}
+    for r in drops.edge_messages(spark, str(tmp_path), "GEO_EVENT", "20250303000000").orderBy("file_id", "line_no").collect():
+        offsets.setdefault(r.partition, []).append(r.offset)
+    assert all(own == list(range(len(own))) for own in offsets.values())
+
+
 def test_typed_encoding_decodes_back(spark, sf):
     cols = I.columns(spark, sf, "PAY_TXN")
     encoded = records.record_encode_typed(spark, sf)

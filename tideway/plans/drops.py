@@ -18,8 +18,6 @@ from tideway.sources.tables import table, table_so_far
 from tideway.sources.topics import ENVELOPE, FileTopic
 
 DEFAULT_GENERATION = "20250302231500"
-#: More than the lines of any file.
-LINES = 1 << 32
 
 
 def _spec(spark: SparkSession, tables_dir: str, stream: str):
@@ -54,14 +52,14 @@ def record_encode_compat(spark: SparkSession, tables_dir: str, stream: str = "ME
     return rows.select("file_id", "line_no", R.encode_compat([c.name for c in cols]).alias("value"))
 
 
-def edge_drop_to_topic(spark: SparkSession, tables_dir: str, stream: str = "GEO_EVENT") -> DataFrame:
-    """Each data line of a stream's drop files as one comma-separated message."""
+def edge_drop_to_topic(spark: SparkSession, tables_dir: str, stream: str = "GEO_EVENT", keep: list[str] | None = None) -> DataFrame:
+    """Each data line of a stream's drop files as one comma-separated message, with the file's columns ``keep``."""
     I.start(spark)
     spec = _spec(spark, tables_dir, stream)
     cols = I.columns(spark, tables_dir, stream)
     files = table(spark, tables_dir, "drop_files").where(F.col("stream_name") == stream)
     taken = files.where(has_suffix(F.col("file_name"), spec.extension))
-    return edge_lines(taken, cols, spec.input_sep)
+    return edge_lines(taken, cols, spec.input_sep, keep)
 
 
 def edge_messages(spark: SparkSession, tables_dir: str, stream: str, generation: str) -> DataFrame:
@@ -71,14 +69,13 @@ def edge_messages(spark: SparkSession, tables_dir: str, stream: str, generation:
     follow file and line, so a rerun gives each line the same one again.
     """
     spec = _spec(spark, tables_dir, stream)
-    files = table(spark, tables_dir, "drop_files").select("file_id", F.col("modified_at").alias("timestamp"))
-    lines = edge_drop_to_topic(spark, tables_dir, stream).join(files, "file_id")
+    lines = edge_drop_to_topic(spark, tables_dir, stream, ["modified_at"])
     return renumbered(lines.select(
         "file_id", "line_no", F.lit(spec.topic(generation)).alias("topic"),
         F.pmod(F.xxhash64("file_id"), F.lit(spec.partitions)).cast("int").alias("partition"),
-        (F.col("file_id") * LINES + F.col("line_no")).alias("offset"),
-        "timestamp", F.lit(0).alias("timestamp_type"), F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
-    ))
+        F.col("line_no").cast("long").alias("offset"),
+        F.col("modified_at").alias("timestamp"), F.lit(0).alias("timestamp_type"), F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+    ), blocks="file_id")
 
 
 def topic_publish(spark: SparkSession, tables_dir: str, stream: str = "GEO_EVENT",

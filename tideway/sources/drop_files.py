@@ -36,10 +36,10 @@ def file_lines(files: DataFrame, header: Column | str | None = None, keep: list[
     """
     keep = list(keep or [])
     head = F.lit(header) if isinstance(header, str) else header
-    parts = files.select(
-        "file_id", *keep, F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "raw"),
-        F.size(F.split(F.col("body"), "\n", -1)).alias("_n"),
-    )
+    raw = F.split(F.col("body"), "\n", -1)
+    # Counted for each file before it is cut, so that its lines don't carry the whole body along.
+    counted = files.select("file_id", *keep, "body", F.size(raw).alias("_n"))
+    parts = counted.select("file_id", *keep, "_n", F.posexplode(raw).alias("pos", "raw"))
     lines = parts.select(
         "file_id", *keep,
         (F.col("pos") + 1).cast("int").alias("line_no"),
