@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tideway.llm import chat, components, decontaminate, licenses, packing, sharding, simhash, token_files
-from tideway.llm.tokens import encoder, tokenizer_file
+from tideway.llm.tokens import Encoder, encoder, tokenizer_file
 
 
 def reference_jump(key: int, shards: int) -> int:
@@ -56,6 +56,18 @@ def test_remembered_words_give_the_same_ids(spark, sf, file):
         assert np.frombuffer(own.ids(text), "<u4").tolist() == fresh.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_need_only_the_model(file, monkeypatch):
+    own, fresh = Encoder(tokenizer_file(file)), Tokenizer.from_file(tokenizer_file(file))
+    rng = np.random.default_rng(1)
+    letters = list("abcxyzABCXYZ") + [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+    # Made-up words.
+    text = "".join(" " + "".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(3000))
+    expected = fresh.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(own, "whole", None)  # encoding each word as a text of its own takes far longer
+    assert np.frombuffer(own.ids(text), "<u4").tolist() == expected
+
+
 def test_packing_places_every_token_once(spark, sf):
     rows = packing.packed_documents(spark, sf).toPandas()
     for _, own in rows.groupby("sequence_id"):

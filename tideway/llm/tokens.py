@@ -16,6 +16,8 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 MARKS = r"!-&(-/:-@\[-`{-~"
 #: A text's chunks. They part where no token crosses: before white space, and between letters and marks.
 CHUNKS = re.compile(rf"[ \n]*[{LETTERS}]+(?=[ \n{MARKS}])|[ \n]*[{MARKS}]+(?=[{LETTERS}])|[ \n]*[^ \n]+|[ \n]+")
+#: Chunks that may be one word for a tokenizer's model, letter by letter.
+WORD = re.compile(rf" [{LETTERS}]+")
 #: White space other than blanks and line feeds. Texts that hold any are encoded in one piece.
 OTHER_SPACE = re.compile(r"[^\S \n]")
 #: Chunks kept before those not seen lately are dropped: about 70 MB, and as much again for the older ones.
@@ -36,6 +38,28 @@ class Encoder(dict):
         #: Strings with an id of their own, such as an end mark. They may lie across chunks.
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        #: What the model gets for a blank before a word, and for each letter. None if letters change with their neighbours.
+        self.blank, self.letters = self.spelling()
+
+    def spelled(self, text: str) -> str:
+        """``text`` as the model gets it, or nothing if it isn't one word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        words = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text) if splitter else []
+        return words[0][0] if len(words) == 1 else ""
+
+    def spelling(self) -> tuple[str, dict[int, str] | None]:
+        every = "".join(re.findall(f"[{LETTERS}]", "".join(map(chr, range(256)))))
+        start = self.spelled(" a")
+        letters = {letter: self.spelled(f" a{letter}")[len(start) :] for letter in every}
+        blank, table = start.removesuffix(letters["a"]), str.maketrans(letters)
+        probe = every + every[::-1]
+        return blank, table if self.spelled(f" {probe}") == blank + probe.translate(table) else None
+
+    def word(self, chunk: str) -> bytes:
+        """The ids of a blank and letters, straight from the model: a fraction of the time that a whole text's steps take."""
+        tokens = self.model.tokenize(self.blank + chunk[1:].translate(self.letters))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -43,7 +67,9 @@ class Encoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.older.get(chunk)
-        self[chunk] = ids = self.whole(chunk) if ids is None else ids
+        if ids is None:
+            ids = self.word(chunk) if self.letters and WORD.fullmatch(chunk) else self.whole(chunk)
+        self[chunk] = ids
         return ids
 
     def ids(self, text: str | None) -> bytes:
