@@ -161,3 +161,22 @@ def test_the_text_index_rewrites_only_touched_buckets(spark, tmp_path):
     want |= {(f, v, k, 1) for k in names for f, v in (("source_code", "S"), ("actor1_country", "C"), ("event_code", "E"))}
     assert got == want
     assert {(r.event_id, r.missing) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()} == {(9, "geo_name"), (5, "geo_name")}
+
+
+def test_the_text_index_decodes_each_record_of_a_batch_once(spark, tmp_path):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def country(source):
+        decoded.add(1)
+        return source
+
+    text = index.TextIndex(str(tmp_path), buckets=4)
+    # Two records of one id, one without an id and one with a missing column.
+    rows = [(1, 1, "old", None), (1, 2, "new", None), (None, 3, "none", None), (2, 4, "bad", "geo_name")]
+    batch = spark.createDataFrame(rows, "event_id long, offset long, actor1_name string, missing string").withColumns({
+        "timestamp": F.lit("2025-03-03").cast("timestamp"), "partition": F.lit(0), "source_code": F.lit("S"), "event_code": F.lit("E"),
+        "geo_name": F.lit("Oslo"), "actor1_country": F.udf(country)("actor1_name")})
+    text.take_in(batch, 0)
+    assert decoded.value == len(rows)
+    assert {(r.id, r.term) for r in text.postings(spark).where("field = 'actor1_name'").collect()} == {(1, "new"), (None, "none")}
+    assert [r.event_id for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [2]

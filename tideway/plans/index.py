@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -156,21 +157,23 @@ class TextIndex:
         disappear. Rejected records are kept with the first missing column.
         """
         spark = rows.sparkSession
-        winners, rejects = documents_and_rejects(rows)
-        rejects.select("event_id", *ORDER, "missing").write.mode("overwrite").parquet(f"{self.root}/rejects/batch={batch_id}")
-        new = winners.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int")).persist()
+        bucket = F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int")
+        # Decoding costs more than all that follows, so it is done once. On disk, a large batch takes no memory from the tasks.
+        batch = rows.withColumn("bucket", bucket).persist(StorageLevel.DISK_ONLY)
         try:
-            touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+            _, rejects = documents_and_rejects(batch)
+            rejects.select("event_id", *ORDER, "missing").write.mode("overwrite").parquet(f"{self.root}/rejects/batch={batch_id}")
+            touched = [r.bucket for r in batch.where("missing IS NULL").select("bucket").distinct().collect()]
             if not touched:
                 return
-            before = self._documents(spark, new.schema).where(F.col("bucket").isin(touched))
-            every = new.unionByName(before).withColumn("missing", F.lit(None).cast("string"))
-            current, _ = documents_and_rejects(every)
-            self._replace(current.select(new.columns), "documents")
-            changed = self._documents(spark, new.schema).where(F.col("bucket").isin(touched))
+            schema = batch.drop("missing").schema
+            before = self._documents(spark, schema).where(F.col("bucket").isin(touched))
+            current, _ = documents_and_rejects(batch.unionByName(before.withColumn("missing", F.lit(None).cast("string"))))
+            self._replace(current.select(schema.names), "documents")
+            changed = self._documents(spark, schema).where(F.col("bucket").isin(touched))
             self._replace(postings(changed, keep=("bucket",)), "postings")
         finally:
-            new.unpersist()
+            batch.unpersist()
 
     def postings(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/postings").select("field", "term", "id", "tf")
