@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tideway.operators.topk import top_k
 from tideway.plans import audit, drops, index, pulses, reports, vault
 from tideway.sources.topics import ENVELOPE
 
@@ -151,6 +152,25 @@ def test_best_matches_equal_scores_of_all_pairs(spark):
     assert values(got, "search", "rank") == sorted(want, key=lambda r: r[:2])
 
 
+def test_best_matches_score_a_text_once_however_many_documents_have_it(spark, monkeypatch):
+    ranked = []
+
+    def counted(df, *args, **options):
+        ranked.append(df.count())
+        return top_k(df, *args, **options)
+
+    monkeypatch.setattr(index, "top_k", counted)
+    docs = [(k, ("Oslo bay", "oslo BAY", "Oslo", None, "...")[k % 5]) for k in range(5, 205)] + [(None, "Bay, Oslo"), (1, "Bay, Oslo")]
+    searches = [f"Oslo {k}" for k in range(30)] + ["bay", "", None]
+    got = index.best_matches(spark.createDataFrame([(s,) for s in searches], "search string"), spark.createDataFrame(docs, "id long, text string"))
+    found = {}
+    for r in got.orderBy("search", "rank").collect():
+        found.setdefault(r.search, []).append(r.id)
+    # "Oslo" alone is the shortest text; of the others, equal scores go by id and no id comes first.
+    assert found == {f"Oslo {k}": [*range(7, 57, 5)] for k in range(30)} | {"bay": [None, 1, 5, 6, 10, 11, 15, 16, 20, 21]}
+    assert ranked[0] <= 3 * len(searches)  # three texts have terms
+
+
 def test_connection_settings(spark, small):
     got = values(reports.topic_connection_settings(spark, small, "host:1", "20250303000000").where("stream_name = 'PAY_TXN'"), "connection", "option")
     topic = "PAY_TXN_20250303000000"

site_news_search: score each text once, not each document

Symptom: The search by relevance spilled to disk where memory was short, because it scored and sorted one row for every pair of a search and a document that share a term.
Evidence: On 0.05 GB, 11,996,260 such pairs went to the ranking. With 1 GB of memory for six tasks, those steps spilled 3,800 MB from memory (230 MB on disk).
Fix: Documents with the same terms have the same score, so each text is scored once. The best texts are then replaced by their first documents by id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1606 -> 581 s, shuffle 1.92 -> 0.56 GB, spill 0.68 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 1711 -> 274 MB; at 6 GB of input CPU 7718 -> 2292 s, shuffle 10.11 -> 3.37 GB, spill 4.02 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 348 -> 74 s, peak JVM execution memory of a task 2257 -> 369 MB; with hot keys, at 1 GB of input CPU 1619 -> 590 s, shuffle 1.92 -> 0.56 GB, spill 0.68 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 1711 -> 274 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,20 +104,34 @@ def index_lookup(spark: SparkSession, tables_dir: str, field: str = "source_code
 def best_matches(searches: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` documents that match each search best: ``search, rank, id, score``.
 
-    ``searches`` has ``search``, ``documents`` has ``id`` and ``text``. Terms that few
-    documents have weigh more, repeats count less and less, and so do terms of long
-    documents. A term repeated in a search counts once. Scores have six decimals;
+    ``searches`` has ``search``, ``documents`` has ``id`` and ``text``, with one row per id.
+    Terms that few documents have weigh more, repeats count less and less, and so do terms
+    of long documents. A term repeated in a search counts once. Scores have six decimals;
     equal ones go by id.
+
+    Documents with the same terms have the same score, so a text is scored once, however
+    many documents have it. It goes by the first id of these. The best ``k`` documents are
+    among the first ``k`` of the best ``k`` texts.
     """
     docs = written(documents.select("id", analyze(F.col("text")).alias("terms")), "terms")
     total = docs.agg(F.count("*").alias("docs"), F.avg(F.size("terms")).alias("length")).first()
-    counted = docs.select("id", F.size("terms").alias("size"), F.explode("terms").alias("term")).groupBy("id", "size", "term").agg(F.count("*").alias("f"))
-    held = counted.groupBy("term").agg(F.count("*").alias("n"))
+    filled = docs.where(F.size("terms") > 0)
+    # NULL is the first id where there is one.
+    first = F.when(F.count("*") == F.count("id"), F.min("id"))
+    texts = filled.groupBy("terms").agg(first.alias("first"), F.count("*").alias("docs"))
+    each = texts.select("first", "docs", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    counted = each.groupBy("first", "docs", "size", "term").agg(F.count("*").alias("f"))
+    held = counted.groupBy("term").agg(F.sum("docs").alias("n"))
     weight = F.log(1 + (total.docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     repeats = 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("size") / F.lit(total.length))
     asked = searches.select("search").distinct().select("search", F.explode(F.array_distinct(analyze(F.col("search")))).alias("term"))
-    scores = asked.join(held, "term").join(counted, "term").groupBy("search", "id").agg(F.round(F.sum(weight * repeats), 6).alias("score"))
-    return top_k(scores, ["search"], [F.desc("score"), F.col("id")], k, spread_by="id").select("search", "rank", "id", "score")
+    scores = asked.join(held, "term").join(counted, "term").groupBy("search", "first").agg(F.round(F.sum(weight * repeats), 6).alias("score"))
+    best = top_k(scores, ["search"], [F.desc("score"), F.col("first")], k, spread_by="first").drop("rank")
+
+    members = top_k(filled, ["terms"], [F.col("id")], k)
+    members = members.select("id", F.first("id").over(Window.partitionBy("terms").orderBy("id")).alias("text"))
+    found = best.join(members, F.col("first").eqNullSafe(F.col("text")))
+    return top_k(found, ["search"], [F.desc("score"), F.col("id")], k).select("search", "rank", "id", "score")
 
 
 def site_news_search(spark: SparkSession, tables_dir: str) -> DataFrame:
